@@ -16,7 +16,7 @@ MODULES = [
     "txsieve.plans.reporting",
     "txsieve.plans.loading",
     "txsieve.plans.analysis",
-    "txsieve.plans.stages",
+    "txsieve.plans.layers",
 ]
 
 
