@@ -57,6 +57,19 @@ SELECT file_name,
 FROM checked GROUP BY file_name"""
 
 
+# Typed records of the files without a malformed record, as one load would append them.
+LOADABLE_RECORDS_SQL = f"""WITH {_RECORDS_SQL},
+accepted_files AS (
+  SELECT file_name FROM checked GROUP BY file_name
+  HAVING count(*) FILTER (WHERE line_no > 1 AND bad) = 0
+)
+SELECT t[1] AS transaction_id, t[2] AS customer_id, t[3] AS product_category,
+  TRY_CAST(t[4] AS DECIMAL(10,2)) AS transaction_amount,
+  CAST(TRY_STRPTIME(t[5], '%Y-%m-%d') AS DATE) AS transaction_date,
+  t[6] AS payment_method, t[7] AS customer_review, TRY_CAST(t[8] AS INTEGER) AS star_rating
+FROM checked WHERE line_no > 1 AND file_name IN (SELECT file_name FROM accepted_files)"""
+
+
 def csv_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Bronze records written as UTF-8 CSV with headers, then read back strictly."""
     path = fresh_dir(spark, "csv-export")

@@ -28,7 +28,9 @@ from txsieve.schema import BRONZE_TS, TRANSACTION_COLUMNS
 EXPECTED_HEADER = ",".join(TRANSACTION_COLUMNS)
 
 # One CSV field: quoted (doubled quotes inside), unquoted (not starting with a quote), or empty.
-_FIELD = r'"(?:[^"]|"")*"|[^,"][^,]*|'
+# Possessive runs make the matcher step over whole stretches of text instead of
+# recursing once per character, so long quoted reviews cannot exhaust the stack.
+_FIELD = r'"(?:[^"]++|"")*+"|[^,"][^,]*+|'
 _WELL_FORMED = rf"^(?:{_FIELD})(?:,(?:{_FIELD}))*$"
 # Each field with the comma before it; lines are matched with a comma prepended, so
 # no match is empty and the matcher never skips a separator.
