@@ -17,6 +17,7 @@ MODULES = [
     "txsieve.plans.loading",
     "txsieve.plans.analysis",
     "txsieve.plans.layers",
+    "txsieve.plans.streams",
 ]
 
 
