@@ -54,8 +54,10 @@ def label_conflict(label_column: str, label: str, rating_column: str, rating: in
 
     Optional: it applies only to frames that have both columns.
     """
-    violation = F.col(label_column).eqNullSafe(F.lit(label)) & F.col(rating_column).eqNullSafe(
-        F.lit(rating)
+    # The rating test comes first: it is cheap, and AND stops there for most rows,
+    # so a costly label expression is evaluated only where it can matter.
+    violation = F.col(rating_column).eqNullSafe(F.lit(rating)) & F.col(label_column).eqNullSafe(
+        F.lit(label)
     )
     return Rule(name, violation, (label_column, rating_column), optional=True)
 

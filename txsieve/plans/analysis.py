@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from txsieve.functions.rules import active_rules
 from txsieve.operators import approx, inject, outliers, sampling, validate
-from txsieve.plans.common import bronze, scored_bronze
+from txsieve.plans.common import bronze, clean_scored, scored_bronze
 from txsieve.schema import REASON, TRANSACTION_COLUMNS
 from txsieve.session import DEFAULT_AS_OF
 
@@ -18,8 +18,7 @@ DEFAULT_SEED = 42
 
 
 def _clean(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    df = scored_bronze(spark, root)
-    return validate.clean(df, active_rules(df, as_of))
+    return clean_scored(spark, root, as_of)
 
 
 def approx_distinct_customers_per_day(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:

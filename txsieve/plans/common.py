@@ -11,12 +11,28 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from txsieve.functions.rules import active_rules, any_violation
 from txsieve.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, Scorer, lexicon_scorer, with_sentiment
+from txsieve.operators.validate import dedup
 from txsieve.session import DEFAULT_AS_OF, table_path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A table stored as a few large row groups scans in as many tasks, which leaves
+    cores idle during CPU-heavy scoring; only then is the frame rebalanced
+    (round-robin) to the session's default parallelism. Scans of large tables
+    already have more splits than cores and are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:
@@ -29,6 +45,21 @@ def scored_bronze(spark: SparkSession, root: str, scorer: Scorer | None = lexico
     return with_sentiment(bronze(spark, root), scorer)
 
 
+def clean_scored(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, scorer: Scorer | None = lexicon_scorer) -> DataFrame:
+    """Distinct valid rows of scored bronze, scoring each distinct row once.
+
+    The sentiment label is a function of the row, so deduplicating on the bronze
+    columns and labelling afterwards gives the same rows as labelling first. The
+    label is then computed after the shuffle, once per distinct row, and is not
+    shuffled; before the shuffle it is only evaluated inside the validity filter,
+    for the rows whose rating makes the mismatch rule possible.
+    """
+    rows = bronze(spark, root)
+    scored = with_sentiment(rows, scorer)
+    valid = scored.where(~any_violation(active_rules(scored, as_of))).select(*rows.columns)
+    return with_sentiment(dedup(valid), scorer)
+
+
 def scored_export(spark: SparkSession, root: str) -> DataFrame:
     """The export whose sentiment label came from a hosted model."""
     return read_table(spark, root, "scored_txn")

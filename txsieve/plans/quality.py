@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from txsieve.functions.rules import active_rules, any_violation
-from txsieve.functions.sentiment import null_scorer
+from txsieve.functions.sentiment import null_scorer, with_sentiment
 from txsieve.operators import metrics, reports, validate
 from txsieve.plans.common import (
     FLAG_COLUMNS,
     REASON_SQL,
     SCORED_FLAGGED_SQL,
     bronze,
+    clean_scored,
     flags_sql,
     scored_bronze,
 )
@@ -52,9 +53,14 @@ DUPLICATE_SURPLUS_SQL = _SURPLUS_SELECT.format(source="bronze_txn")
 
 
 def dq_metrics(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Failure count per active rule plus the duplicate surplus, over scored bronze."""
-    df = scored_bronze(spark, root)
-    return metrics.quality_metrics(df, active_rules(df, as_of))
+    """Failure count per active rule plus the duplicate surplus, over scored bronze.
+
+    Copies are grouped on the bronze columns first and each distinct row is
+    scored once after the shuffle; the label is a function of the row, so the
+    groups are the same as when grouping the scored rows.
+    """
+    groups = with_sentiment(metrics.copy_groups(bronze(spark, root)))
+    return metrics.quality_metrics_from_groups(groups, active_rules(groups, as_of))
 
 
 DQ_METRICS_SQL = (
@@ -126,15 +132,18 @@ SELECT a.name AS rule_a, b.name AS rule_b,
 FROM names a JOIN names b ON a.i <= b.i"""
 
 
-def _row_accounting(df: DataFrame, rules) -> DataFrame:
-    """Per copy group: its size and whether it is valid. One shuffle on all columns."""
-    return metrics.copy_groups(df).withColumn("_valid", ~any_violation(rules))
+def _row_accounting(spark: SparkSession, root: str, as_of: date) -> DataFrame:
+    """Per copy group of bronze: its size and whether it is valid.
+
+    One shuffle on the bronze columns; each distinct row is scored once, after it.
+    """
+    groups = with_sentiment(metrics.copy_groups(bronze(spark, root)))
+    return groups.withColumn("_valid", ~any_violation(active_rules(groups, as_of)))
 
 
 def duplicates_really_removed(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Valid rows, distinct valid rows, and the copies deduplication removes."""
-    df = scored_bronze(spark, root)
-    groups = _row_accounting(df, active_rules(df, as_of))
+    groups = _row_accounting(spark, root, as_of)
     valid = F.col("_valid")
     out = groups.agg(
         F.coalesce(F.sum(F.when(valid, F.col(_COPIES))), F.lit(0)).cast("bigint").alias("valid_rows"),
@@ -151,8 +160,7 @@ FROM (SELECT CAST(count(*) AS BIGINT) AS valid_rows FROM flagged WHERE NOT _bad)
 
 def input_accounting_check(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Input rows = silver + quarantine + removed copies of valid rows, from one aggregation."""
-    df = scored_bronze(spark, root)
-    groups = _row_accounting(df, active_rules(df, as_of))
+    groups = _row_accounting(spark, root, as_of)
     valid, n = F.col("_valid"), F.col(_COPIES)
     out = groups.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("input_rows"),
@@ -184,7 +192,7 @@ def revenue_reconciliation_check(spark: SparkSession, root: str, as_of: date = D
     """
     df = scored_bronze(spark, root)
     rules = active_rules(df, as_of)
-    silver = validate.clean(df, rules)
+    silver = clean_scored(spark, root, as_of)
     quarantined = validate.quarantine(df, rules)
     daily = reports.daily_revenue(silver)
     reasons = reports.by_reason(quarantined)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from txsieve.functions.rules import active_rules
 from txsieve.operators import reports, validate
-from txsieve.plans.common import FLAG_COLUMNS, REASON_SQL, SCORED_FLAGGED_SQL, bronze, scored_bronze
+from txsieve.plans.common import FLAG_COLUMNS, REASON_SQL, SCORED_FLAGGED_SQL, bronze, clean_scored, scored_bronze
 from txsieve.schema import BRONZE_TS, SENTIMENT
 from txsieve.session import DEFAULT_AS_OF, session_time_zone
 
@@ -19,8 +19,7 @@ _SILVER_SQL = SCORED_FLAGGED_SQL + f""", silver AS (
 
 
 def _silver(spark: SparkSession, root: str, as_of: date) -> DataFrame:
-    df = scored_bronze(spark, root)
-    return validate.clean(df, active_rules(df, as_of))
+    return clean_scored(spark, root, as_of)
 
 
 def daily_revenue(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -144,8 +144,10 @@ def promote(
     # One shuffle: copy groups feed the silver write, and the metrics are observed
     # on the same pass (result-stage metrics count each partition once, even when
     # tasks are retried).
+    # Copies are grouped on the bronze columns and each distinct row is labelled
+    # once, after the shuffle (the label is a function of the row).
     observation = Observation("dq_metrics")
-    groups = metrics.copy_groups(scored).observe(observation, *_metric_exprs(rules))
+    groups = with_sentiment(metrics.copy_groups(bronze_df), scorer).observe(observation, *_metric_exprs(rules))
     silver = (
         groups.where(~any_violation(rules))
         .drop(_COPIES)

@@ -17,6 +17,7 @@ from txsieve.plans.common import (
     REASON_SQL,
     SCORED_FLAGGED_SQL,
     bronze,
+    clean_scored,
     flags_sql,
     scored_bronze,
     scored_export,
@@ -150,8 +151,7 @@ FROM flagged WHERE _bad"""
 
 def clean_rows(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Distinct scored bronze rows that violate no rule."""
-    df = scored_bronze(spark, root)
-    return validate.clean(df, active_rules(df, as_of))
+    return clean_scored(spark, root, as_of)
 
 
 CLEAN_ROWS_SQL = SCORED_FLAGGED_SQL + f"SELECT DISTINCT * EXCLUDE ({FLAG_COLUMNS}) FROM flagged WHERE NOT _bad"
