@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsieve.functions.rules import active_rules
-from txsieve.operators import approx, inject, outliers, sampling, validate
-from txsieve.plans.common import bronze, clean_scored, scored_bronze
-from txsieve.schema import REASON, TRANSACTION_COLUMNS
-from txsieve.session import DEFAULT_AS_OF
+from pyspark.ml import PipelineModel
+
+from txsieve.operators import approx, classifier, inject, outliers, sampling, validate
+from txsieve.plans.common import bronze, clean_scored, scored_bronze, scored_export
+from txsieve.schema import REASON, SENTIMENT, TRANSACTION_COLUMNS
+from txsieve.session import DEFAULT_AS_OF, fresh_dir
 
 DEFAULT_SEED = 42
 
@@ -100,3 +102,33 @@ def inject_rating_mismatch(
 ) -> DataFrame:
     """Clean rows with exactly k seeded rows given five stars and a strongly negative review."""
     return inject.inject_rating_mismatch(numbered_clean_rows(spark, root), k, seed, exclude)
+
+
+def _trained(spark: SparkSession, root: str, seed: int):
+    rows = classifier.training_rows(scored_export(spark, root), "customer_review", SENTIMENT, seed).checkpoint()
+    return rows, classifier.train(rows)
+
+
+def sentiment_classifier_train(spark: SparkSession, root: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Train the review classifier on the export's hosted labels; holdout quality per label.
+
+    The fitted model is saved under the shared checkpoint folder for scoring.
+    """
+    rows, model = _trained(spark, root, seed)
+    model.write().save(fresh_dir(spark, "sentiment-model"))
+    return classifier.holdout_report(model, rows)
+
+
+def sentiment_model_scoring(
+    spark: SparkSession, root: str, seed: int = DEFAULT_SEED, model_path: str | None = None
+) -> DataFrame:
+    """Every bronze row with the trained classifier's label (NULL for absent reviews).
+
+    ``model_path`` names a model saved by ``sentiment_classifier_train``; without
+    one, the model is trained here the same way.
+    """
+    if model_path:
+        model = PipelineModel.load(model_path)
+    else:
+        model = _trained(spark, root, seed)[1]
+    return classifier.predict(model, bronze(spark, root), "customer_review", SENTIMENT)
