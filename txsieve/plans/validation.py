@@ -173,6 +173,10 @@ LABELLED_RULE_SPLIT_SQL = f"WITH {flags_sql('scored_txn')}\n" + (
     f"SELECT DISTINCT * EXCLUDE ({FLAG_COLUMNS}) FROM flagged WHERE NOT _bad"
 )
 
+LABELLED_QUARANTINE_SQL = f"WITH {flags_sql('scored_txn')}\n" + (
+    f"SELECT * EXCLUDE ({FLAG_COLUMNS}), {REASON_SQL} AS dq_failure_reason FROM flagged WHERE _bad"
+)
+
 
 def exact_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Bronze with exact copies removed (all columns, NULL equals NULL)."""
