@@ -162,7 +162,7 @@ def test_failed_overwrite_keeps_the_old_table(spark, scratch):
 def test_table_stays_readable_between_the_renames_of_a_swap(spark, scratch):
     path = os.path.join(scratch, "t")
     tables.overwrite(spark.createDataFrame([(1,)], "x int"), path)
-    tables._rename(spark, path, path + ".__previous")
+    tables._rename(spark, path, path + ".__previous-stopped")
     assert tables.read_table(spark, path).count() == 1
     tables.recover(spark, path)
     assert tables.exists(spark, path)

@@ -117,19 +117,16 @@ def rule_cooccurrence(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_O
     return metrics.rule_pairs(df, active_rules(df, as_of))
 
 
-RULE_COOCCURRENCE_SQL = SCORED_FLAGGED_SQL + """, names AS (
-  SELECT * FROM (VALUES (1, 'transaction_id_not_null'), (2, 'transaction_amount_positive'),
-    (3, 'transaction_date_not_future'), (4, 'SEMANTIC_RATING_MISMATCH')) AS t(i, name)
-), hits AS (
-  SELECT a.i AS i, b.i AS j FROM flagged
-  CROSS JOIN names a CROSS JOIN names b
-  WHERE a.i <= b.i
-    AND (CASE a.i WHEN 1 THEN _r1 WHEN 2 THEN _r2 WHEN 3 THEN _r3 ELSE _r4 END)
-    AND (CASE b.i WHEN 1 THEN _r1 WHEN 2 THEN _r2 WHEN 3 THEN _r3 ELSE _r4 END)
-)
-SELECT a.name AS rule_a, b.name AS rule_b,
-  CAST((SELECT count(*) FROM hits WHERE hits.i = a.i AND hits.j = b.i) AS BIGINT) AS violating_rows
-FROM names a JOIN names b ON a.i <= b.i"""
+RULE_COOCCURRENCE_SQL = SCORED_FLAGGED_SQL + """SELECT 'transaction_id_not_null' AS rule_a, 'transaction_id_not_null' AS rule_b, CAST(count_if(_r1 AND _r1) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_id_not_null' AS rule_a, 'transaction_amount_positive' AS rule_b, CAST(count_if(_r1 AND _r2) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_id_not_null' AS rule_a, 'transaction_date_not_future' AS rule_b, CAST(count_if(_r1 AND _r3) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_id_not_null' AS rule_a, 'SEMANTIC_RATING_MISMATCH' AS rule_b, CAST(count_if(_r1 AND _r4) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_amount_positive' AS rule_a, 'transaction_amount_positive' AS rule_b, CAST(count_if(_r2 AND _r2) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_amount_positive' AS rule_a, 'transaction_date_not_future' AS rule_b, CAST(count_if(_r2 AND _r3) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_amount_positive' AS rule_a, 'SEMANTIC_RATING_MISMATCH' AS rule_b, CAST(count_if(_r2 AND _r4) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_date_not_future' AS rule_a, 'transaction_date_not_future' AS rule_b, CAST(count_if(_r3 AND _r3) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'transaction_date_not_future' AS rule_a, 'SEMANTIC_RATING_MISMATCH' AS rule_b, CAST(count_if(_r3 AND _r4) AS BIGINT) AS violating_rows FROM flagged
+UNION ALL SELECT 'SEMANTIC_RATING_MISMATCH' AS rule_a, 'SEMANTIC_RATING_MISMATCH' AS rule_b, CAST(count_if(_r4 AND _r4) AS BIGINT) AS violating_rows FROM flagged"""
 
 
 def _row_accounting(spark: SparkSession, root: str, as_of: date) -> DataFrame:

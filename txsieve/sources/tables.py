@@ -10,10 +10,11 @@ writers here restore them for a single writer:
   a result computed from itself;
 * the metrics table can be overwritten only by a frame of identical schema.
 
-The swap is two renames through the Hadoop FileSystem API. It is not atomic on
-object stores; readers use ``read_table``, which falls back to the previous copy
-if it finds the table between the two renames, and ``recover`` restores it after
-a stop at that point.
+The swap is two renames through the Hadoop FileSystem API, with run-unique names
+for the staged and the set-aside copy. It is not atomic on object stores; readers
+use ``read_table``, which falls back to the set-aside copy if it finds the table
+between the two renames, and ``recover`` restores it after a stop at that point.
+A write only ever deletes the copy it set aside itself.
 """
 
 from __future__ import annotations
@@ -62,22 +63,34 @@ def remove_own(spark: SparkSession, path: str) -> None:
     _delete(spark, path)
 
 
+def _previous_copies(spark: SparkSession, path: str) -> list[str]:
+    """Copies a swap set aside under ``<path>.__previous-*``, newest first."""
+    fs, _ = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + _PREVIOUS + "-*")) or []
+    ordered = sorted(found, key=lambda st: st.getModificationTime(), reverse=True)
+    return [st.getPath().toString() for st in ordered]
+
+
 def recover(spark: SparkSession, path: str) -> None:
     """Restore a table left between the two renames of an overwrite."""
-    previous = path + _PREVIOUS
-    if not exists(spark, path) and exists(spark, previous):
-        _rename(spark, previous, path)
+    if not exists(spark, path):
+        copies = _previous_copies(spark, path)
+        if copies:
+            _rename(spark, copies[0], path)
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
     """Current contents of a table; batches with different columns are merged by name."""
-    if not exists(spark, path) and exists(spark, path + _PREVIOUS):
-        path = path + _PREVIOUS
+    if not exists(spark, path):
+        copies = _previous_copies(spark, path)
+        if copies:
+            path = copies[0]
     return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
-    if not exists(spark, path) and not exists(spark, path + _PREVIOUS):
+    if not exists(spark, path) and not _previous_copies(spark, path):
         return None
     return read_table(spark, path).schema
 
@@ -111,14 +124,16 @@ def overwrite(df: DataFrame, path: str) -> None:
     """Replace the rows and schema of a table, keeping the old one until the new is complete."""
     spark = df.sparkSession
     recover(spark, path)
-    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
+    run_id = uuid.uuid4().hex[:12]
+    staging = f"{path}.__staging-{run_id}"
     df.write.mode("errorifexists").parquet(staging)
-    previous = path + _PREVIOUS
-    _delete(spark, previous)
-    if exists(spark, path):
+    previous = f"{path}{_PREVIOUS}-{run_id}"
+    had_table = exists(spark, path)
+    if had_table:
         _rename(spark, path, previous)
     _rename(spark, staging, path)
-    _delete(spark, previous)
+    if had_table:
+        _delete(spark, previous)
 
 
 def _plain(schema: StructType) -> list[tuple[str, str]]:

@@ -243,7 +243,7 @@ def stream_watermarked_revenue(
             "_load_max",
             F.date_sub(F.greatest(prior, base), delay_days).alias("_watermark"),
         )
-        judged = batch.join(F.broadcast(marks), BRONZE_TS).withColumn(
+        judged = batch.join(marks, BRONZE_TS).withColumn(
             "_late",
             F.col("transaction_date").isNull()
             | F.coalesce(F.col("transaction_date") < F.col("_watermark"), F.lit(False)),
@@ -302,7 +302,7 @@ def stream_landing_ingest(
         ranks = report.select(
             "file_name", F.row_number().over(Window.orderBy("file_name")).alias("_rank")
         )
-        accepted = landing.loadable_records(batch).join(F.broadcast(ranks), "file_name")
+        accepted = landing.loadable_records(batch).join(ranks, "file_name")
         base = F.lit(run_ts).cast("timestamp") + F.make_dt_interval(hours=F.lit(batch_id))
         stamped = accepted.withColumn(
             BRONZE_TS, base + F.make_dt_interval(secs=F.col("_rank").cast("decimal(18,6)"))
