@@ -325,3 +325,71 @@ FROM (SELECT transaction_id, customer_id, product_category, transaction_amount,
              min(_bronze_insert_ts) AS first_load, max(_bronze_insert_ts) AS last_load
       FROM bronze_txn WHERE transaction_id IS NOT NULL GROUP BY ALL)
 GROUP BY transaction_id HAVING count(*) >= 2"""
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Category and payment-method values that differ from their usual spelling.
+
+    Values are grouped by their trimmed, lower-cased form; within a group the most
+    frequent stored value (ties to the larger text) is the usual spelling. Each
+    other stored value is listed with its row count. Two small aggregates with
+    partial aggregation; no value list is collected to the driver.
+    """
+    df = bronze(spark, root)
+    pairs = df.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit("product_category").alias("column_name"), F.col("product_category").alias("value")),
+                F.struct(F.lit("payment_method").alias("column_name"), F.col("payment_method").alias("value")),
+            )
+        )
+    ).where(F.col("value").isNotNull())
+    counted = (
+        pairs.groupBy("column_name", "value")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+        .withColumn("_key", F.lower(F.trim(F.col("value"))))
+    )
+    usual = counted.groupBy("column_name", "_key").agg(
+        F.max(F.struct("row_count", "value")).getField("value").alias("usual_value")
+    )
+    out = counted.join(usual, ["column_name", "_key"])
+    return out.where(F.col("value") != F.col("usual_value")).select(
+        "column_name", "value", "usual_value", F.col("row_count").cast("bigint").alias("row_count")
+    )
+
+
+SPELLING_VARIANTS_SQL = """WITH pairs AS (
+  SELECT 'product_category' AS column_name, product_category AS value FROM bronze_txn WHERE product_category IS NOT NULL
+  UNION ALL SELECT 'payment_method', payment_method FROM bronze_txn WHERE payment_method IS NOT NULL
+), counted AS (
+  SELECT column_name, value, count(*) AS row_count FROM pairs GROUP BY ALL
+), ranked AS (
+  SELECT *, first_value(value) OVER (PARTITION BY column_name, lower(trim(value)) ORDER BY row_count DESC, value DESC) AS usual_value
+  FROM counted
+)
+SELECT column_name, value, usual_value, CAST(row_count AS BIGINT) AS row_count FROM ranked WHERE value <> usual_value"""
+
+
+def quarantine_by_rule_and_month(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows violating each active rule per transaction month (NULL dates form a month
+    of their own), copies counted, to see whether a defect is growing or fading.
+
+    One aggregate per month with a conditional count per rule, then an unpivot.
+    """
+    df = scored_bronze(spark, root)
+    rules = active_rules(df, as_of)
+    month = F.date_trunc("month", F.col("transaction_date")).cast("date").alias("month")
+    wide = df.groupBy(month).agg(*[metrics._count_if(r.violation).alias(r.name) for r in rules])
+    long = wide.unpivot(["month"], [r.name for r in rules], "rule_name", "violating_rows")
+    return long.select("month", "rule_name", F.col("violating_rows").cast("bigint").alias("violating_rows"))
+
+
+QUARANTINE_BY_RULE_AND_MONTH_SQL = SCORED_FLAGGED_SQL + """, m AS (
+  SELECT CAST(date_trunc('month', transaction_date) AS DATE) AS month,
+    count_if(_r1) AS a, count_if(_r2) AS b, count_if(_r3) AS c, count_if(_r4) AS d
+  FROM flagged GROUP BY 1
+)
+SELECT month, 'transaction_id_not_null' AS rule_name, CAST(a AS BIGINT) AS violating_rows FROM m
+UNION ALL SELECT month, 'transaction_amount_positive', CAST(b AS BIGINT) FROM m
+UNION ALL SELECT month, 'transaction_date_not_future', CAST(c AS BIGINT) FROM m
+UNION ALL SELECT month, 'SEMANTIC_RATING_MISMATCH', CAST(d AS BIGINT) FROM m"""
