@@ -239,6 +239,30 @@ def run_summary_of(spark: SparkSession, layout: Layout, run_ts: datetime) -> Dat
 
 # --- incremental silver -------------------------------------------------------------
 
+def _could_match(stored: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """Stored rows that could equal a new row: those within the new rows' load-time range.
+
+    Identical rows share their load time, so nothing outside the range can match.
+    The bounds are two literals, so Parquet skips row groups by their min/max
+    statistics and the anti-joins read only the recent part of large tables.
+    """
+    if BRONZE_TS not in stored.columns:
+        return stored
+    low, high, nulls = new_rows.agg(
+        F.min(BRONZE_TS), F.max(BRONZE_TS), F.count(F.when(F.col(BRONZE_TS).isNull(), 1))
+    ).first()
+    ts = F.col(BRONZE_TS)
+    if low is None:
+        in_range = F.lit(False)
+    else:
+        # A day of margin absorbs any local-time round trip of the two bounds.
+        margin = F.expr("INTERVAL 1 DAY")
+        in_range = ts.between(F.lit(low) - margin, F.lit(high) + margin)
+    if nulls:
+        in_range = in_range | ts.isNull()
+    return stored.where(in_range)
+
+
 def merge_new_loads(
     new_bronze: DataFrame,
     layout: Layout,
@@ -271,8 +295,8 @@ def merge_new_loads(
         cond = [df[c].eqNullSafe(existing[c]) for c in cols]
         return df.join(existing, cond, "left_anti")
 
-    old_silver = tables.read_table(spark, layout.silver).select(*cols)
-    old_quarantine = tables.read_table(spark, layout.quarantine).select(*cols)
+    old_silver = _could_match(tables.read_table(spark, layout.silver).select(*cols), scored)
+    old_quarantine = _could_match(tables.read_table(spark, layout.quarantine).select(*cols), scored)
     additions = not_in(groups.where(~bad).select(*cols), old_silver)
     staged_additions = fresh_dir(spark, "merge-silver")
     additions.withColumn(SILVER_TS, F.lit(run_ts).cast("timestamp")).write.parquet(staged_additions)
