@@ -102,12 +102,22 @@ def _split_by_load(spark, root, out, parts):
     return files
 
 
+_ARRIVAL = [1_700_000_000]
+
+
 def _stage(spark, src, dst):
-    """Copy the files of one written part into the streamed folder, as a new load arrives."""
+    """Copy the files of one written part into the streamed folder, as a new load arrives.
+
+    Each copy gets a later modification time than the previous one: the file source
+    takes files in arrival order, and loads must arrive in load order.
+    """
     os.makedirs(dst, exist_ok=True)
-    for name in os.listdir(src):
+    for name in sorted(os.listdir(src)):
         if name.endswith(".parquet"):
-            shutil.copyfile(os.path.join(src, name), os.path.join(dst, f"{os.path.basename(src)}-{name}"))
+            target = os.path.join(dst, f"{os.path.basename(src)}-{name}")
+            shutil.copyfile(os.path.join(src, name), target)
+            _ARRIVAL[0] += 10
+            os.utime(target, (_ARRIVAL[0], _ARRIVAL[0]))
 
 
 def test_streamed_metrics_and_silver_survive_restarts(spark, small_root, scratch):

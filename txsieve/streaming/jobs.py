@@ -222,27 +222,19 @@ def stream_watermarked_revenue(
     A load's watermark is the latest transaction date of the valid rows of all
     earlier loads minus ``delay_days`` (none for the first load). Valid rows are
     deduplicated across loads by the state store; a kept row has a date on or
-    after its load's watermark. Each batch stores per-date partial sums plus its
-    latest date; later batches read the latest dates of earlier batches only.
+    after its load's watermark. Each batch stores per-date partial sums and the
+    running latest date, so a batch reads only the newest earlier batch's folder.
     """
     scored, rules = _scored(read_stream(spark, bronze_path, max_files_per_trigger), as_of)
     valid = scored.where(~any_violation(rules)).dropDuplicates()
     rows = valid.select(BRONZE_TS, "transaction_date", "transaction_amount", "transaction_id")
 
     def partials(batch: DataFrame, batch_id: int) -> DataFrame:
-        earlier_max = None
-        if tables.exists(spark, out):
-            history = _read_batches_before(spark, out, batch_id)
-            if history is not None:
-                earlier_max = history.agg(F.max("_load_max")).first()[0]
+        earlier_max = _latest_running_max(spark, out, batch_id)
         loads = batch.groupBy(BRONZE_TS).agg(F.max("transaction_date").alias("_load_max"))
         prior = F.max("_load_max").over(Window.orderBy(BRONZE_TS).rowsBetween(Window.unboundedPreceding, -1))
-        base = F.lit(earlier_max).cast("date") if earlier_max is not None else F.lit(None).cast("date")
-        marks = loads.select(
-            BRONZE_TS,
-            "_load_max",
-            F.date_sub(F.greatest(prior, base), delay_days).alias("_watermark"),
-        )
+        base = F.lit(earlier_max).cast("date")
+        marks = loads.select(BRONZE_TS, F.date_sub(F.greatest(prior, base), delay_days).alias("_watermark"))
         judged = batch.join(marks, BRONZE_TS).withColumn(
             "_late",
             F.col("transaction_date").isNull()
@@ -254,21 +246,33 @@ def stream_watermarked_revenue(
             F.count(F.when(kept, F.col("transaction_id"))).cast("bigint").alias("transaction_count"),
             F.count(F.when(~kept, F.lit(1))).cast("bigint").alias("late_dropped"),
         )
-        batch_max = marks.agg(F.max("_load_max")).first()[0]
-        return per_date.withColumn("_load_max", F.lit(batch_max).cast("date"))
+        # The running latest date after this batch, so the next batch reads one folder only.
+        batch_max = loads.agg(F.max("_load_max")).first()[0]
+        running = max((d for d in (earlier_max, batch_max) if d is not None), default=None)
+        return per_date.withColumn("_running_max", F.lit(running).cast("date"))
 
     _per_batch(spark, rows, out, checkpoint, partials)
 
 
-def _read_batches_before(spark: SparkSession, out: str, batch_id: int) -> DataFrame | None:
-    df = spark.read.parquet(out)
-    earlier = df.where(F.col("batch") < batch_id)
-    return earlier
+def _latest_running_max(spark: SparkSession, out: str, batch_id: int):
+    """The running latest date stored by the newest batch before ``batch_id``, if any."""
+    if not tables.exists(spark, out):
+        return None
+    fs, root = tables._fs(spark, out)
+    earlier = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch=") and int(name.split("=", 1)[1]) < batch_id:
+            earlier.append((int(name.split("=", 1)[1]), status.getPath().toString()))
+    if not earlier:
+        return None
+    latest = max(earlier)[1]
+    return spark.read.parquet(latest).agg(F.max("_running_max")).first()[0]
 
 
 def watermarked_revenue_result(spark: SparkSession, out: str) -> DataFrame:
     """Final per-date totals from the per-batch partial sums."""
-    parts = _read_batches(spark, out)
+    parts = _read_batches(spark, out).drop("_running_max")
     return parts.groupBy("transaction_date").agg(
         F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(20,2)").alias("total_revenue"),
         F.sum("transaction_count").cast("bigint").alias("transaction_count"),
