@@ -74,8 +74,12 @@ def metrics_per_load(df: DataFrame, rules: tuple[Rule, ...], load_col: str) -> D
     A load is the set of rows sharing ``load_col``. Copy groups nest inside loads
     because the load column is one of the compared columns.
     """
+    return metrics_per_load_from_groups(copy_groups(df), rules, load_col)
+
+
+def metrics_per_load_from_groups(groups: DataFrame, rules: tuple[Rule, ...], load_col: str) -> DataFrame:
+    """``metrics_per_load`` over the output of ``copy_groups``."""
     n = F.col(_N)
-    groups = copy_groups(df)
     wide = groups.groupBy(F.col(load_col).alias("load_ts")).agg(
         *[_count_if(r.violation, n).alias(r.name) for r in rules],
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(DUPLICATES_METRIC),

@@ -88,9 +88,13 @@ DQ_METRICS_NULL_SCORER_SQL = (
 
 
 def dq_metrics_per_load(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Rule counts and duplicate surplus within each bronze load."""
-    df = scored_bronze(spark, root)
-    return metrics.metrics_per_load(df, active_rules(df, as_of), BRONZE_TS)
+    """Rule counts and duplicate surplus within each bronze load.
+
+    Copies are grouped on the bronze columns and each distinct row is labelled
+    once after the shuffle, as in ``dq_metrics``.
+    """
+    groups = with_sentiment(metrics.copy_groups(bronze(spark, root)))
+    return metrics.metrics_per_load_from_groups(groups, active_rules(groups, as_of), BRONZE_TS)
 
 
 DQ_METRICS_PER_LOAD_SQL = SCORED_FLAGGED_SQL + f""", per_load AS (
