@@ -6,7 +6,8 @@ its progress in a checkpoint folder, so it can be stopped and restarted any numb
 of times without re-processing or skipping a load:
 
 * silver and quarantine use the file sink, which commits each micro-batch once;
-  cross-load deduplication is Spark's stateful ``dropDuplicates`` on all columns;
+  deduplication is Spark's stateful ``dropDuplicates`` on all columns, with an
+  event-time watermark on the load time so state for past loads is evicted;
 * running metrics and reason counts are streaming aggregations whose state lives
   in the state store; every micro-batch replaces the result table (staged);
 * per-load alerts and watermarked revenue write one output folder per micro-batch
@@ -56,6 +57,17 @@ def _run(query) -> None:
     query.awaitTermination()
 
 
+# Loads arrive in load-time order; a load may trail the newest one by at most this
+# much. Identical rows share their load time, so a copy can only arrive within its
+# own load, and deduplication state older than the horizon can be dropped.
+DEFAULT_DEDUP_HORIZON = "1 day"
+
+
+def _dedup_within_loads(stream: DataFrame, horizon: str) -> DataFrame:
+    """Exact deduplication on all columns with state bounded by the load-time horizon."""
+    return stream.withWatermark(BRONZE_TS, horizon).dropDuplicates()
+
+
 def _scored(stream: DataFrame, as_of: date):
     scored = with_sentiment(stream, lexicon_scorer)
     return scored, active_rules(scored, as_of)
@@ -79,15 +91,17 @@ def stream_silver(
     checkpoint: str,
     as_of: date = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
+    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
 ) -> None:
     """Promote bronze loads as they arrive until no new files are left.
 
     Valid rows go to silver unless an identical row was emitted before (stateful
-    dedup on all columns); invalid rows go to quarantine with their reason.
+    dedup on all columns, state kept for ``dedup_horizon`` of load time); invalid
+    rows go to quarantine with their reason.
     """
     scored, rules = _scored(read_stream(spark, bronze_path, max_files_per_trigger), as_of)
     bad = any_violation(rules)
-    silver = scored.where(~bad).dropDuplicates()
+    silver = _dedup_within_loads(scored.where(~bad), dedup_horizon)
     quarantined = scored.where(bad).withColumn(REASON, failure_reason(rules))
     q1 = (
         silver.writeStream.format("parquet").option("path", silver_path)
@@ -110,6 +124,7 @@ def stream_metrics(
     checkpoint: str,
     as_of: date = DEFAULT_AS_OF,
     max_files_per_trigger: int | None = None,
+    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
 ) -> None:
     """Keep dq_metrics over all rows seen so far, replacing the table after every batch.
 
@@ -122,7 +137,7 @@ def stream_metrics(
     flags = [F.when(r.violation, 1).otherwise(0).alias(f"_r{i}") for i, r in enumerate(rules)]
     zeros = [F.lit(0).alias(f"_r{i}") for i in range(len(rules))]
     every_row = scored.select(*flags, F.lit(1).alias("_row"), F.lit(0).alias("_distinct"))
-    distinct_rows = scored.dropDuplicates().select(*zeros, F.lit(0).alias("_row"), F.lit(1).alias("_distinct"))
+    distinct_rows = _dedup_within_loads(scored, dedup_horizon).select(*zeros, F.lit(0).alias("_row"), F.lit(1).alias("_distinct"))
     totals = every_row.unionByName(distinct_rows).agg(
         *[F.sum(f"_r{i}").cast("bigint").alias(name) for i, name in enumerate(names)],
         F.sum("_row").cast("bigint").alias("_rows"),
@@ -216,6 +231,7 @@ def stream_watermarked_revenue(
     as_of: date = DEFAULT_AS_OF,
     delay_days: int = 7,
     max_files_per_trigger: int | None = None,
+    dedup_horizon: str = DEFAULT_DEDUP_HORIZON,
 ) -> None:
     """Daily revenue over streamed loads, dropping rows behind an event-time watermark.
 
@@ -226,7 +242,7 @@ def stream_watermarked_revenue(
     running latest date, so a batch reads only the newest earlier batch's folder.
     """
     scored, rules = _scored(read_stream(spark, bronze_path, max_files_per_trigger), as_of)
-    valid = scored.where(~any_violation(rules)).dropDuplicates()
+    valid = _dedup_within_loads(scored.where(~any_violation(rules)), dedup_horizon)
     rows = valid.select(BRONZE_TS, "transaction_date", "transaction_amount", "transaction_id")
 
     def partials(batch: DataFrame, batch_id: int) -> DataFrame:
