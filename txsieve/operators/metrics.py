@@ -16,7 +16,7 @@ from txsieve.schema import DUPLICATES_METRIC
 _N = "_copies"
 
 
-def _unpivot(wide: DataFrame, names: list[str], ids: list[str] | None = None) -> DataFrame:
+def unpivot_metrics(wide: DataFrame, names: list[str], ids: list[str] | None = None) -> DataFrame:
     """Turn one column per metric into (rule_name, failed_record_count) rows."""
     ids = ids or []
     return wide.unpivot(ids, names, "rule_name", "failed_record_count").select(
@@ -24,15 +24,15 @@ def _unpivot(wide: DataFrame, names: list[str], ids: list[str] | None = None) ->
     )
 
 
-def _count_if(cond: Column, weight: Column | None = None) -> Column:
+def count_if(cond: Column, weight: Column | None = None) -> Column:
     value = F.lit(1) if weight is None else weight
     return F.coalesce(F.sum(F.when(cond, value).otherwise(F.lit(0))), F.lit(0)).cast("bigint")
 
 
 def rule_failure_counts(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """One row per rule: input rows (copies counted) that violate it; 0 when none."""
-    wide = df.agg(*[_count_if(r.violation).alias(r.name) for r in rules])
-    return _unpivot(wide, [r.name for r in rules])
+    wide = df.agg(*[count_if(r.violation).alias(r.name) for r in rules])
+    return unpivot_metrics(wide, [r.name for r in rules])
 
 
 def copy_groups(df: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def duplicate_surplus(df: DataFrame) -> DataFrame:
     wide = copy_groups(df).agg(
         F.coalesce(F.sum(F.col(_N) - 1), F.lit(0)).cast("bigint").alias(DUPLICATES_METRIC)
     )
-    return _unpivot(wide, [DUPLICATES_METRIC])
+    return unpivot_metrics(wide, [DUPLICATES_METRIC])
 
 
 def quality_metrics(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -62,10 +62,10 @@ def quality_metrics_from_groups(groups: DataFrame, rules: tuple[Rule, ...]) -> D
     """``quality_metrics`` over the output of ``copy_groups``."""
     n = F.col(_N)
     wide = groups.agg(
-        *[_count_if(r.violation, n).alias(r.name) for r in rules],
+        *[count_if(r.violation, n).alias(r.name) for r in rules],
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(DUPLICATES_METRIC),
     )
-    return _unpivot(wide, [r.name for r in rules] + [DUPLICATES_METRIC])
+    return unpivot_metrics(wide, [r.name for r in rules] + [DUPLICATES_METRIC])
 
 
 def metrics_per_load(df: DataFrame, rules: tuple[Rule, ...], load_col: str) -> DataFrame:
@@ -81,12 +81,12 @@ def metrics_per_load_from_groups(groups: DataFrame, rules: tuple[Rule, ...], loa
     """``metrics_per_load`` over the output of ``copy_groups``."""
     n = F.col(_N)
     wide = groups.groupBy(F.col(load_col).alias("load_ts")).agg(
-        *[_count_if(r.violation, n).alias(r.name) for r in rules],
+        *[count_if(r.violation, n).alias(r.name) for r in rules],
         F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(DUPLICATES_METRIC),
         F.sum(n).cast("bigint").alias("load_rows"),
     )
     names = [r.name for r in rules] + [DUPLICATES_METRIC]
-    return _unpivot(wide, names, ids=["load_ts", "load_rows"]).select(
+    return unpivot_metrics(wide, names, ids=["load_ts", "load_rows"]).select(
         "load_ts", "rule_name", "failed_record_count", "load_rows"
     )
 
@@ -94,7 +94,7 @@ def metrics_per_load_from_groups(groups: DataFrame, rules: tuple[Rule, ...], loa
 def rule_pairs(df: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
     """Rows violating both rules of each ordered pair (a, b) with a at or before b."""
     pairs = [(a, b) for i, a in enumerate(rules) for b in rules[i:]]
-    cols = [_count_if(a.violation & b.violation).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
+    cols = [count_if(a.violation & b.violation).alias(f"p{i}") for i, (a, b) in enumerate(pairs)]
     wide = df.agg(*cols)
     entries = [
         F.struct(

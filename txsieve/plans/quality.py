@@ -383,7 +383,7 @@ def quarantine_by_rule_and_month(spark: SparkSession, root: str, as_of: date = D
     df = scored_bronze(spark, root)
     rules = active_rules(df, as_of)
     month = F.date_trunc("month", F.col("transaction_date")).cast("date").alias("month")
-    wide = df.groupBy(month).agg(*[metrics._count_if(r.violation).alias(r.name) for r in rules])
+    wide = df.groupBy(month).agg(*[metrics.count_if(r.violation).alias(r.name) for r in rules])
     long = wide.unpivot(["month"], [r.name for r in rules], "rule_name", "violating_rows")
     return long.select("month", "rule_name", F.col("violating_rows").cast("bigint").alias("violating_rows"))
 

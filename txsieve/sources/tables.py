@@ -34,26 +34,26 @@ class SchemaConflict(ValueError):
     """A write whose columns do not fit the stored table."""
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     return bool(fs.exists(p))
 
 
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
-    fs, s = _fs(spark, src)
-    _, d = _fs(spark, dst)
+    fs, s = filesystem(spark, src)
+    _, d = filesystem(spark, dst)
     if not fs.rename(s, d):
         raise OSError(f"could not rename {src} to {dst}")
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
+    fs, p = filesystem(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
@@ -65,7 +65,7 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def _previous_copies(spark: SparkSession, path: str) -> list[str]:
     """Copies a swap set aside under ``<path>.__previous-*``, newest first."""
-    fs, _ = _fs(spark, path)
+    fs, _ = filesystem(spark, path)
     jvm = spark.sparkContext._jvm
     found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path + _PREVIOUS + "-*")) or []
     ordered = sorted(found, key=lambda st: st.getModificationTime(), reverse=True)

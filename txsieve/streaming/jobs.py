@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from txsieve.functions.rules import active_rules, any_violation, failure_reason
 from txsieve.functions.sentiment import lexicon_scorer, with_sentiment
-from txsieve.operators.metrics import _unpivot
+from txsieve.operators.metrics import unpivot_metrics
 from txsieve.schema import BRONZE_TS, DUPLICATES_METRIC, REASON
 from txsieve.session import DEFAULT_AS_OF, DEFAULT_RUN_TS
 from txsieve.sources import landing, tables
@@ -37,7 +37,7 @@ from txsieve.sources import landing, tables
 def source_path(spark: SparkSession, path: str) -> str:
     """A path the file stream source accepts: a directory as is, a single file as an
     exact-match glob (the source lists a directory or a glob, not a file)."""
-    fs, p = tables._fs(spark, path)
+    fs, p = tables.filesystem(spark, path)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         parent, name = os.path.split(path.rstrip("/"))
         return f"{parent}/[{name[0]}]{name[1:]}"
@@ -146,7 +146,7 @@ def stream_metrics(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         wide = batch.withColumn(DUPLICATES_METRIC, F.col("_rows") - F.col("_distinct"))
-        tables.overwrite(_unpivot(wide, names + [DUPLICATES_METRIC]), metrics_path)
+        tables.overwrite(unpivot_metrics(wide, names + [DUPLICATES_METRIC]), metrics_path)
 
     q = (
         totals.writeStream.outputMode("complete").foreachBatch(publish)
@@ -274,7 +274,7 @@ def _latest_running_max(spark: SparkSession, out: str, batch_id: int):
     """The running latest date stored by the newest batch before ``batch_id``, if any."""
     if not tables.exists(spark, out):
         return None
-    fs, root = tables._fs(spark, out)
+    fs, root = tables.filesystem(spark, out)
     earlier = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
