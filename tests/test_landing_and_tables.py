@@ -22,6 +22,7 @@ def _lines(spark, records, file_name="incoming/a.csv", header=HEADER):
     return spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
 
 
+# Records below are made up for the tests, many of them deliberately malformed.
 GOOD = "T1,C1,Home,12.50,2025-01-05,Card,Nice one,4"
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from txsieve.functions.sentiment import review_present, with_sentiment
 
+# Review texts made up for the tests.
 CASES = [
     ("Excellent, I love it.", "positive"),
     ("Awful item, it broke within a week.", "negative"),
