@@ -14,11 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from txsieve.functions.rules import active_rules, any_violation
 from txsieve.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, Scorer, lexicon_scorer, with_sentiment
 from txsieve.operators.validate import dedup
+from txsieve.schema import TABLE_SCHEMAS
 from txsieve.session import DEFAULT_AS_OF, table_path
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    """A table under ``root``, read with its declared schema when it has one."""
+    schema = TABLE_SCHEMAS.get(name)
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(table_path(root, name))
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,24 @@ METRICS_SCHEMA = StructType(  # the dq_metrics table without its audit column
         StructField("failed_record_count", LongType(), True),
     ]
 )
+
+# Stored layouts of the tables the jobs read. Declaring them means columns missing
+# from older files read as NULL, and no file footers need to be merged.
+BRONZE_TABLE_SCHEMA = StructType(
+    BRONZE_SCHEMA.fields + [StructField(PROMO_CODE, StringType(), True)]
+)
+SCORED_EXPORT_SCHEMA = StructType(
+    TRANSACTION_SCHEMA.fields + [StructField(SENTIMENT, StringType(), True)]
+)
+LANDING_LINES_SCHEMA = StructType(
+    [
+        StructField("file_name", StringType(), True),
+        StructField("line_no", LongType(), True),
+        StructField("line", StringType(), True),
+    ]
+)
+TABLE_SCHEMAS = {
+    "bronze_txn": BRONZE_TABLE_SCHEMA,
+    "scored_txn": SCORED_EXPORT_SCHEMA,
+    "landing_csv": LANDING_LINES_SCHEMA,
+}

@@ -45,8 +45,9 @@ def source_path(spark: SparkSession, path: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files under ``path`` as a stream, with the schema of what is stored now."""
-    schema = spark.read.parquet(path).schema
+    """Parquet files under ``path`` as a stream, with the columns of everything stored now
+    (merged by name, so batches written before a column was added do not hide it)."""
+    schema = spark.read.option("mergeSchema", "true").parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
