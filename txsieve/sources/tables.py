@@ -181,7 +181,7 @@ def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     lines = spark.read.text(path).withColumnRenamed("value", "line")
-    lines = lines.withColumn("file_name", F.input_file_name()).where(F.col("line") != EXPECTED_HEADER)
+    lines = lines.withColumn("file_name", F.col("_metadata.file_path")).where(F.col("line") != EXPECTED_HEADER)
     parsed = parse_records(lines)
     guard = F.when(
         F.col("_malformed"),
