@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    # Streaming deduplication state lives in RocksDB on local disk (checkpointed to
+    # the shared folder) rather than in executor heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 DEFAULT_AS_OF = date(2026, 1, 1)
