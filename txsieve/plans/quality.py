@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from txsieve.functions.rules import active_rules, any_violation
-from txsieve.functions.sentiment import null_scorer, with_sentiment
+from txsieve.functions.sentiment import with_sentiment
 from txsieve.operators import metrics, reports, validate
 from txsieve.plans.common import (
     FLAG_COLUMNS,
@@ -73,7 +73,7 @@ DQ_METRICS_SQL = (
 
 def dq_metrics_null_scorer(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """dq_metrics when no scorer is available: the label column exists but is NULL."""
-    df = bronze(spark, root).withColumn("customer_review_sentiment", null_scorer(F.lit(None)).cast(StringType()))
+    df = with_sentiment(bronze(spark, root), scorer=None)
     return metrics.quality_metrics(df, active_rules(df, as_of))
 
 

@@ -6,9 +6,10 @@ Layout of a pipeline root (each a Parquet table directory)::
     <root>/gold/daily_revenue  <root>/gold/quarantine_metrics
 
 Silver reads bronze once for quarantine (a filter, no shuffle) and once for silver:
-rows are grouped on all columns (one shuffle, with map-side combining of copies),
-the per-rule and duplicate metrics are observed on that same pass, and the valid
-groups are written as silver. Scoring is deterministic, so both reads agree.
+rows are grouped on the bronze columns (one shuffle, with map-side combining of
+copies), each distinct row is labelled once after it, the per-rule and duplicate
+metrics are observed on that same pass, and the valid groups are written as
+silver. Scoring is deterministic, so both reads agree.
 """
 
 from __future__ import annotations
