@@ -36,7 +36,7 @@ def _pairs():
 
 
 @pytest.mark.parametrize("job,sql", _pairs())
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
 def test_job_matches_reference(spark, data_dir, job, sql, scale):
     root = f"{data_dir}/{scale}"
     assert_same(job(spark, root), sql, root)
