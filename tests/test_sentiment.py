@@ -50,3 +50,13 @@ def test_null_scorer_gives_the_column_with_nulls(spark):
     out = with_sentiment(df, scorer=None)
     assert out.columns[-1] == "customer_review_sentiment"
     assert out.collect()[0].customer_review_sentiment is None
+
+
+def test_a_session_function_can_score(spark):
+    from txsieve.functions.sentiment import sql_function_scorer
+
+    # A stand-in model registered for the test: labels by text length.
+    spark.udf.register("length_label", lambda t: "long" if t and len(t) > 5 else "short", "string")
+    df = spark.createDataFrame([("wonderful",), ("ok",), ("  ",)], "customer_review string")
+    got = [r.customer_review_sentiment for r in with_sentiment(df, sql_function_scorer("length_label")).collect()]
+    assert got == ["long", "short", None]

@@ -54,6 +54,21 @@ def lexicon_scorer(
     )
 
 
+def sql_function_scorer(function_name: str) -> Scorer:
+    """A scorer that calls a SQL function of the session by name.
+
+    This is how a platform's hosted sentiment function, or a model registered as a
+    UDF, plugs into ``with_sentiment`` and the stages. The function is called only
+    inside the presence guard, but Spark may still evaluate it on absent reviews,
+    so it must accept NULL and blank text.
+    """
+
+    def score(text: Column) -> Column:
+        return F.call_function(function_name, text)
+
+    return score
+
+
 def null_scorer(text: Column) -> Column:
     """The scorer used when no model is available: every label is NULL."""
     return F.lit(None).cast("string")
