@@ -153,9 +153,8 @@ def test_watermark_and_alerts_do_not_depend_on_batching(spark, small_root, scrat
     )
     jobs.stream_load_alerts(spark, source, f"{one}/alerts", f"{one}/ck-a")
     jobs.stream_load_alerts(spark, source, f"{many}/alerts", f"{many}/ck-a", max_files_per_trigger=1)
-    assert _rows(spark.read.parquet(f"{one}/alerts").drop("batch")) == _rows(
-        spark.read.parquet(f"{many}/alerts").drop("batch")
-    )
+    alerts = _rows(jobs.load_alerts(spark, f"{one}/alerts"))
+    assert alerts and alerts == _rows(jobs.load_alerts(spark, f"{many}/alerts"))
 
 
 def test_rule_counts_come_from_one_scan(spark, small_root):

@@ -57,10 +57,8 @@ def stream_load_quality_alerts(
 ) -> DataFrame:
     """One alert per arriving load whose quarantined share is above ``threshold``."""
     work = fresh_dir(spark, "stream-alerts")
-    jobs.stream_load_alerts(
-        spark, table_path(root, "bronze_txn"), f"{work}/alerts", f"{work}/_checkpoint", as_of, threshold
-    )
-    return spark.read.parquet(f"{work}/alerts").drop("batch")
+    jobs.stream_load_alerts(spark, table_path(root, "bronze_txn"), f"{work}/load_counts", f"{work}/_checkpoint", as_of)
+    return jobs.load_alerts(spark, f"{work}/load_counts", threshold)
 
 
 STREAM_LOAD_QUALITY_ALERTS_SQL = SCORED_FLAGGED_SQL + """SELECT load_ts, load_rows, quarantined_rows, share

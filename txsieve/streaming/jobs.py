@@ -10,7 +10,7 @@ of times without re-processing or skipping a load:
   event-time watermark on the load time so state for past loads is evicted;
 * running metrics and reason counts are streaming aggregations whose state lives
   in the state store; every micro-batch replaces the result table (staged);
-* per-load alerts and watermarked revenue write one output folder per micro-batch
+* per-load counts and watermarked revenue write one output folder per micro-batch
   id, overwritten if the batch is replayed, which makes them idempotent.
 
 Results do not depend on how loads are grouped into micro-batches: a batch may
@@ -206,22 +206,34 @@ def stream_load_alerts(
     out: str,
     checkpoint: str,
     as_of: date = DEFAULT_AS_OF,
-    threshold: float = 0.10,
     max_files_per_trigger: int | None = None,
 ) -> None:
-    """Record every arriving load whose quarantined share is above ``threshold``."""
+    """Count each arriving load's rows and quarantined rows, batch by batch.
+
+    Each micro-batch stores per-load partial counts under its batch id; a load
+    split over several batches adds up in ``load_alerts``, which applies the
+    threshold.
+    """
     scored, rules = _scored(read_stream(spark, bronze_path, max_files_per_trigger), as_of)
     flagged = scored.select(F.col(BRONZE_TS).alias("load_ts"), any_violation(rules).alias("_bad"))
 
-    def alerts(batch: DataFrame, batch_id: int) -> DataFrame:
-        per_load = batch.groupBy("load_ts").agg(
+    def counts(batch: DataFrame, batch_id: int) -> DataFrame:
+        return batch.groupBy("load_ts").agg(
             F.count(F.lit(1)).cast("bigint").alias("load_rows"),
             F.sum(F.when(F.col("_bad"), 1).otherwise(0)).cast("bigint").alias("quarantined_rows"),
         )
-        share = F.col("quarantined_rows").cast("double") / F.col("load_rows")
-        return per_load.withColumn("share", share).where(F.col("share") > F.lit(threshold))
 
-    _per_batch(spark, flagged, out, checkpoint, alerts)
+    _per_batch(spark, flagged, out, checkpoint, counts)
+
+
+def load_alerts(spark: SparkSession, out: str, threshold: float = 0.10) -> DataFrame:
+    """Loads whose quarantined share is strictly above ``threshold``."""
+    per_load = _read_batches(spark, out).groupBy("load_ts").agg(
+        F.sum("load_rows").cast("bigint").alias("load_rows"),
+        F.sum("quarantined_rows").cast("bigint").alias("quarantined_rows"),
+    )
+    share = F.col("quarantined_rows").cast("double") / F.col("load_rows")
+    return per_load.withColumn("share", share).where(F.col("share") > F.lit(threshold))
 
 
 def stream_watermarked_revenue(
