@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsieve.functions.rules import active_rules, any_violation
-from txsieve.functions.sentiment import review_present
+from txsieve.functions.sentiment import review_present, with_sentiment
 from txsieve.operators import validate
 from txsieve.plans.common import (
     FLAG_COLUMNS,
@@ -210,12 +210,15 @@ def quarantine_release_on_later_date(
     not after ``as_of2``; the job selects exactly those in one filtered scan and
     one deduplication, instead of computing both clean sets and a difference.
     """
-    df = scored_bronze(spark, root)
+    rows = bronze(spark, root)
+    df = with_sentiment(rows)
     later = active_rules(df, as_of2)
     earlier = {r.name: r for r in active_rules(df, as_of1)}
     still_valid = ~any_violation(later)
     was_future = earlier[RULE_DATE_NOT_FUTURE].violation
-    return validate.dedup(df.where(still_valid & was_future))
+    # Deduplicate on the bronze columns and label each distinct row once afterwards.
+    released = df.where(still_valid & was_future).select(*rows.columns)
+    return with_sentiment(validate.dedup(released))
 
 
 QUARANTINE_RELEASE_ON_LATER_DATE_SQL = f"""WITH {scored_sql()},
