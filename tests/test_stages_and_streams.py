@@ -167,3 +167,11 @@ def test_rule_counts_come_from_one_scan(spark, small_root):
 def test_rule_filters_reach_the_scan(spark, small_root):
     plan = validation.rule_id_not_null(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNull(transaction_id)]" in plan
+
+
+def test_promote_of_an_empty_bronze_reports_zeros(spark, small_root, scratch):
+    layout = Layout(scratch)
+    promote(common.bronze(spark, small_root).where(F.lit(False)), layout, run_ts=RUN_TS)
+    assert tables.read_table(spark, layout.silver).count() == 0
+    counts = {r.rule_name: r.failed_record_count for r in tables.read_table(spark, layout.dq_metrics).collect()}
+    assert len(counts) == 5 and set(counts.values()) == {0}
