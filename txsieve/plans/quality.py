@@ -397,3 +397,35 @@ SELECT month, 'transaction_id_not_null' AS rule_name, CAST(a AS BIGINT) AS viola
 UNION ALL SELECT month, 'transaction_amount_positive', CAST(b AS BIGINT) FROM m
 UNION ALL SELECT month, 'transaction_date_not_future', CAST(c AS BIGINT) FROM m
 UNION ALL SELECT month, 'SEMANTIC_RATING_MISMATCH', CAST(d AS BIGINT) FROM m"""
+
+
+def rule_failures_by_category(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Rows and rule violations per product category as stored (NULL is a category),
+    copies counted, to see which feeds carry which defects.
+
+    One aggregate per category with a conditional count per rule, then an unpivot.
+    """
+    df = scored_bronze(spark, root)
+    rules = active_rules(df, as_of)
+    wide = df.groupBy("product_category").agg(
+        F.count(F.lit(1)).cast("bigint").alias("_rows"),
+        *[metrics.count_if(r.violation).alias(r.name) for r in rules],
+    )
+    long = wide.unpivot(["product_category", "_rows"], [r.name for r in rules], "rule_name", "violating_rows")
+    return long.select(
+        "product_category",
+        F.col("_rows").alias("category_rows"),
+        "rule_name",
+        F.col("violating_rows").cast("bigint").alias("violating_rows"),
+    )
+
+
+RULE_FAILURES_BY_CATEGORY_SQL = SCORED_FLAGGED_SQL + """, c AS (
+  SELECT product_category, CAST(count(*) AS BIGINT) AS n,
+    count_if(_r1) AS a, count_if(_r2) AS b, count_if(_r3) AS c3, count_if(_r4) AS d
+  FROM flagged GROUP BY 1
+)
+SELECT product_category, n AS category_rows, 'transaction_id_not_null' AS rule_name, CAST(a AS BIGINT) AS violating_rows FROM c
+UNION ALL SELECT product_category, n, 'transaction_amount_positive', CAST(b AS BIGINT) FROM c
+UNION ALL SELECT product_category, n, 'transaction_date_not_future', CAST(c3 AS BIGINT) FROM c
+UNION ALL SELECT product_category, n, 'SEMANTIC_RATING_MISMATCH', CAST(d AS BIGINT) FROM c"""
