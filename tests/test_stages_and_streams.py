@@ -175,3 +175,25 @@ def test_promote_of_an_empty_bronze_reports_zeros(spark, small_root, scratch):
     assert tables.read_table(spark, layout.silver).count() == 0
     counts = {r.rule_name: r.failed_record_count for r in tables.read_table(spark, layout.dq_metrics).collect()}
     assert len(counts) == 5 and set(counts.values()) == {0}
+
+
+def test_landing_stream_ingests_each_file_once_across_restarts(spark, small_root, scratch):
+    from txsieve.sources import landing
+
+    lines = common.read_table(spark, small_root, "landing_csv")
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    groups = [names[i::3] for i in range(3)]
+    source = os.path.join(scratch, "landing")
+    out = os.path.join(scratch, "out")
+    for i, group in enumerate(groups):
+        part = os.path.join(scratch, f"lines-{i}")
+        lines.where(F.col("file_name").isin(group)).coalesce(1).write.parquet(part)
+        _stage(spark, part, source)
+        jobs.stream_landing_ingest(spark, source, f"{out}/bronze", f"{out}/rejected", f"{out}/ck", max_files_per_trigger=1)
+    # A restart with nothing new appends nothing.
+    jobs.stream_landing_ingest(spark, source, f"{out}/bronze", f"{out}/rejected", f"{out}/ck")
+    got = spark.read.parquet(f"{out}/bronze").drop("batch", "_bronze_insert_ts")
+    want = landing.loadable_records(lines).select(*got.columns)
+    assert _rows(got) == _rows(want)
+    rejected = {r.file_name for r in spark.read.parquet(f"{out}/rejected").collect()}
+    assert rejected == {r.file_name for r in landing.file_report(lines).where(~F.col("accepted")).collect()}
