@@ -33,9 +33,15 @@ DEFAULT_AS_OF = date(2026, 1, 1)
 DEFAULT_RUN_TS = datetime(2026, 1, 1, 6, 0, 0, tzinfo=timezone.utc)
 
 
-def build_session(master: str = "local[*]", app: str = "txsieve", **conf: str) -> SparkSession:
-    """Start or reuse a session with the recommended settings plus ``conf``."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "txsieve", **conf: str) -> SparkSession:
+    """Start or reuse a session with the recommended settings plus ``conf``.
+
+    Without ``master`` the one given to ``spark-submit`` (or Spark's local default)
+    applies, so the same code runs on a laptop and on a cluster.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
