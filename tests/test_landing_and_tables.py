@@ -196,3 +196,18 @@ def test_csv_round_trip_keeps_text_exactly(spark, scratch):
     back = sorted((tuple(r) for r in tables.read_csv_strict(spark, path).collect()), key=str)
     want = sorted((tuple(None if v == "" else v for v in r) for r in rows), key=str)
     assert back == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_strict_scan_of_real_files_fails_on_any_bad_file_and_reads_good_ones(spark, data_dir, folder):
+    lines = spark.read.parquet(os.path.join(data_dir, folder, "landing_csv.parquet"))
+    report = landing.file_report(lines).collect()
+    good = [r.file_name for r in report if r.accepted]
+    if len(good) < len(report):
+        with pytest.raises(Exception, match="malformed CSV record in "):
+            landing.strict_scan(lines).count()
+    else:
+        assert landing.strict_scan(lines).count() == landing.loadable_records(lines).count()
+    got = landing.strict_scan(lines, good)
+    want = landing.loadable_records(lines).select(*got.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
