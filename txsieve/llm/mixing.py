@@ -155,5 +155,5 @@ def document_mix(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document the mix takes, in training order; unused documents come last."""
     mixed = mix(table(spark, root, "documents"))
     return mixed.select("kept.doc_id", "size", "source_size", "target", "taken", "positions").orderBy(
-        F.get("positions", F.lit(0)).asc_nulls_last()
+        F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id"
     )

@@ -101,7 +101,7 @@ def spread(edges: DataFrame, seeds: DataFrame, damping: float = 0.85, steps: int
     return ranks
 
 
-def judge_hosts(pages: DataFrame, rules: Sequence[UrlRule] = RULES, threshold: float = 1.0) -> DataFrame:
+def judge_hosts(pages: DataFrame, rules: Sequence[UrlRule] = RULES, threshold: float = 0.25) -> DataFrame:
     """Per host of ``pages`` or of their links: trust, distrust and whether it is blocked."""
     host = host_of(F.col("url"))
     ruled = fitting_rule(host, path_of(F.col("url")), rules)["verdict"]
@@ -128,7 +128,7 @@ def judge_hosts(pages: DataFrame, rules: Sequence[UrlRule] = RULES, threshold: f
     )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, threshold: float = 1.0) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES, threshold: float = 0.25) -> DataFrame:
     """Per page: host, path, the rule that decided (else null), the verdict and the host's standing."""
     hosts = stored(judge_hosts(pages, rules, threshold), "link-verdicts")
     urls = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"))
