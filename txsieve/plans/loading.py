@@ -18,8 +18,14 @@ def landing_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_strict_scan(spark: SparkSession, root: str, files: Iterable[str] | None = None) -> DataFrame:
-    """The chosen landing files read as one load; fails on any malformed record."""
-    return landing.strict_scan(landing_lines(spark, root), files)
+    """The chosen landing files read as one load; fails on any malformed record.
+
+    Without ``files`` the load takes every file that ``malformed_file_report`` accepts.
+    """
+    lines = landing_lines(spark, root)
+    if files is None:
+        return landing.loadable_records(lines).select(*TRANSACTION_COLUMNS)
+    return landing.strict_scan(lines, files)
 
 
 def malformed_file_report(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +76,9 @@ SELECT t[1] AS transaction_id, t[2] AS customer_id, t[3] AS product_category,
 FROM checked WHERE line_no > 1 AND file_name IN (SELECT file_name FROM accepted_files)"""
 
 
+CSV_STRICT_SCAN_SQL = LOADABLE_RECORDS_SQL
+
+
 def csv_export_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Bronze records written as UTF-8 CSV with headers, then read back strictly."""
     path = fresh_dir(spark, "csv-export")
