@@ -69,7 +69,7 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
 
 
 def _previous(rows: DataFrame) -> DataFrame:
-    """For each row of (id, key, n_chars): its key with that and the length of the row before it.
+    """For each row of (id, key, n_chars): its id and key with the key and length of the row before it.
 
     Rows stand in a circle, in descending order of id.
     """
@@ -78,7 +78,7 @@ def _previous(rows: DataFrame) -> DataFrame:
     in_range = Window.partitionBy("range").orderBy(*order)
     here = F.struct("key", "n_chars")
     linked = stored(
-        ranges.select("key", "range", F.lag(here).over(in_range).alias("before"),
+        ranges.select("id", "key", "range", F.lag(here).over(in_range).alias("before"),
                       F.when(F.lead("key").over(in_range).isNull(), here).alias("end")),
         "fingerprint-links",
     )
@@ -90,7 +90,7 @@ def _previous(rows: DataFrame) -> DataFrame:
         "fingerprint-ends",
     )
     before = F.coalesce("before", "last.end")
-    return linked.drop("end").join(ends.alias("last"), "range").select("key", before["key"].alias("before_key"), before["n_chars"].alias("before_chars"))
+    return linked.drop("end").join(ends.alias("last"), "range").select("id", "key", before["key"].alias("before_key"), before["n_chars"].alias("before_chars"))
 
 
 def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,10 +100,10 @@ def compare_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     document in descending order of id (or all it has); the first follows the last.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"), F.struct(
-        F.xxhash64(id_col).alias("of_id"), F.xxhash64(text).alias("of_text")).alias("key"))
-    order = _previous(rows.select("id", "key", F.length("text").cast("long").alias("n_chars")).distinct())
-    placed = rows.join(order, "key")
+    key = F.struct(F.xxhash64(id_col).alias("of_id"), F.xxhash64(text).alias("of_text")).alias("key")
+    order = _previous(docs.select(F.col(id_col).alias("id"), key, F.length(text).cast("long").alias("n_chars")).distinct())
+    # The ids come with the order, so both uses below read the same columns and share one shuffle of the texts.
+    placed = docs.select(key, text.alias("text")).join(order, "key")
     pieces = placed.select(
         F.col("before_key").alias("key"), F.left("text", F.floor(F.col("before_chars") / 2).cast("int")).alias("piece"),
         signatures(F.col("text")).alias("next_signatures"),
