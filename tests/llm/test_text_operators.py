@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from txsieve.llm import fingerprints, html, licenses, mixing, quality, sharding, similarity, tokenizer, toxicity, urls
 
 BASE = " ".join(f"word{n}" for n in range(60))
@@ -171,6 +172,14 @@ def test_one_of_each_group_stays(docs):
     assert max(ids.values()) == 1 and ids[0] == 1 and 1 not in ids and None in ids
 
 
+def test_corpus_keeps_no_text_with_a_fifth_more_appended(spark):
+    words = [f"t{n}" for n in range(240)]
+    rows = [(1, " ".join(words[:200])), (2, " ".join(words)), (3, " ".join(words[100:]))]
+    copies = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.drop_near_copies(spark, copies, "").collect()} == {1, 3}
+    assert similarity.one_of_each(copies).count() == 3
+
+
 def test_tokens_match_the_tokenizers_library():
     library = pytest.importorskip("tokenizers")
     path = tokenizer.tokenizer_file()
