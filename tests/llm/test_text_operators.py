@@ -121,6 +121,16 @@ def test_license_places(docs, empty):
     assert licenses.scan(empty).count() == 0
 
 
+def test_notices_are_found_at_every_place(spark):
+    notice = (
+        'you may not use this file except in compliance with the License. You may obtain a copy of the License at\n'
+        'http://www.apache.org/licenses/LICENSE-2.0\nUnless required by applicable law or agreed to in writing, software distributed under '
+        'the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND'
+    )
+    texts = spark.createDataFrame([(n, "x " * n + notice + " x" * 200) for n in range(130)], "doc_id long, text string")
+    assert {r.labels for r in licenses.scan(texts).collect()} == {"apache"}
+
+
 def test_fingerprints_of_edited_texts(docs, empty):
     whole = docs.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     texts = sorted(_rows(whole), reverse=True)

@@ -40,6 +40,8 @@ class Template(NamedTuple):
     threshold: float = 0.8
     phrase: bool = False
     base: bool = False
+    # The passage as licenses print it, where ``text`` leaves out its less telling words.
+    wording: str = ""
 
 
 TEMPLATES = (
@@ -51,10 +53,19 @@ TEMPLATES = (
     Template("cc-by-nc", "licensed under cc by nc", 1.0, phrase=True),
     Template("cc-by", "creative commons attribution", 1.0, phrase=True),
     Template("reserved", "all rights reserved", 1.0, phrase=True),
-    Template("mit", "permission hereby granted free charge any person obtaining copy software associated documentation files deal restriction"),
-    Template("apache", "may not use file except compliance license obtain copy apache licenses distributed basis warranties conditions kind"),
-    Template("gpl", "program free software redistribute modify terms gnu general public license published foundation version"),
-    Template("bsd", "redistribution source binary forms without modification permitted provided following conditions met"),
+    Template("mit", "permission hereby granted free charge any person obtaining copy software associated documentation files deal restriction",
+             wording="permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation "
+             "files the software to deal in the software without restriction"),
+    Template("apache", "may not use file except compliance license obtain copy apache licenses distributed basis warranties conditions kind",
+             wording="may not use this file except in compliance with the license you may obtain a copy of the license at http www apache org "
+             "licenses license 2 0 unless required by applicable law or agreed to in writing software distributed under the license is "
+             "distributed on an as is basis without warranties or conditions of any kind"),
+    Template("gpl", "program free software redistribute modify terms gnu general public license published foundation version",
+             wording="this program is free software you can redistribute it and or modify it under the terms of the gnu general public license "
+             "as published by the free software foundation either version"),
+    Template("bsd", "redistribution source binary forms without modification permitted provided following conditions met",
+             wording="redistribution and use in source and binary forms with or without modification are permitted provided that the following "
+             "conditions are met"),
 )
 
 
@@ -62,6 +73,11 @@ def _tokens(template: Template) -> list[str]:
     return re.findall(r"[0-9a-z]+", template.text.lower())
 
 
+def _span(template: Template) -> int:
+    """How many words of a text the template may reach over."""
+    return max(2 * len(_tokens(template)), len(template.wording.split()))
+
+
 def _marked_words(text: Column, vocabulary: Sequence[str]) -> Column:
     """A struct of the number of words, and the words from ``vocabulary`` with their index."""
     words = F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATOR), "")
@@ -94,7 +110,8 @@ def scan(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, id_col: str
     """Per row: its word count, the places of base phrases, all labels and the best containment."""
     spark = docs.sparkSession
     vocabulary = sorted({word for t in templates for word in _tokens(t)})
-    half = max(32, *(len(_tokens(t)) * 2 for t in templates))
+    # A block is two halves long, so what spans up to one half lies whole in some block.
+    half = max(32, *map(_span, templates))
     marked = stored(
         docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col), _marked_words(F.col(text_col), vocabulary).alias("found"))
         .select("row", id_col, "found.*"),
