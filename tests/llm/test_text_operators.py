@@ -81,6 +81,18 @@ def test_mix_reaches_targets(docs, empty):
     assert words == sum(r.taken for r in mixing.mix(docs).collect())
 
 
+def test_encoded_corpus_keeps_the_training_order(spark, scratch):
+    made = [(n, f"text{n} " * (1 + n % 50), "ab"[n % 2]) for n in range(400)]
+    path = os.path.join(scratch, "mixed")
+    stream = mixing.training_stream(spark.createDataFrame(made, "doc_id long, text string, source string"))
+    wanted = [r.doc_id for r in stream.collect()]
+    # Files of very different sizes, which are not read in the order of their names.
+    ordered = spark.createDataFrame([(n, i, "x" * (n % 7)) for n, i in enumerate(wanted)], "at long, doc_id long, text string")
+    ordered.repartitionByRange(5, F.pow("at", F.lit(3))).sortWithinPartitions("at").write.option("maxRecordsPerFile", 60).parquet(path)
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(path), "").repartition(3)
+    assert [r.doc_id for r in encoded.orderBy("position").collect()] == wanted
+
+
 def test_targets_stop_at_the_limit(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 100), ("c", 1000), (None, 90)], "source string, source_size long")
     target = {r.source: r.target for r in mixing.source_targets(sizes).collect()}
