@@ -157,6 +157,13 @@ def test_fingerprints_of_edited_texts(docs, empty):
     assert fingerprints.compare_edits(empty).count() == 0
 
 
+def test_spacing_and_commas_leave_fingerprints_alike(spark):
+    text = "the cat sat on the old mat and the dog, of the house, ran to the small river that the men saw"
+    forms = [text, text.replace(" ", "  "), text.replace(" ", "\n"), text.replace(",", "")]
+    rows = spark.createDataFrame([(f,) for f in forms], "text string").select(fingerprints.signatures(F.col("text")).alias("s")).collect()
+    assert len(rows[0].s) > 4 and all(r.s == rows[0].s for r in rows)
+
+
 def _components(rows):
     sets = []
     for _, text in rows:

@@ -1,7 +1,7 @@
 """Document fingerprints from spot signatures.
 
 A spot is a common word of running text ("the", "der", "que"); its signature is the
-chain of the next two content words. Menus, captions and boilerplate hold few such
+chain of the next two content words, whatever stands between them. Menus, captions and boilerplate hold few such
 spots, so the set of signatures describes a document's prose. A fingerprint is that
 set as sorted hashes in a string. Two fingerprints are compared by the Jaccard
 similarity of their sets; sets whose sizes alone rule out the similarity asked for are
@@ -50,7 +50,9 @@ def _chains(spots: list[str]) -> str:
 def signatures(text: Column, spots: list[str] = SPOTS) -> Column:
     """The distinct signature hashes of a text, sorted."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    chains = F.array_distinct(F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_chains(spots)), 1))
+    found = F.regexp_extract_all(F.concat(F.lit(" "), text), F.lit(_chains(spots)), 1)
+    # From the first gap to the last there are only white space, punctuation and spots.
+    chains = F.array_distinct(F.transform(found, lambda x: F.regexp_replace(x, f"(?s){_GAP}(?:.*{_GAP})?", " ")))
     return let(chains, lambda c: F.when(
         F.size(c) > 0, F.array_sort(F.transform(c, lambda x: F.xxhash64(x)))
     ).otherwise(F.array(F.xxhash64(text))))
