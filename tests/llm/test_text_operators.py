@@ -244,6 +244,18 @@ def test_main_text(spark):
     assert all(r.n_chars == len(r.text) for r in got) and len(got) == 5
 
 
+def test_article_in_a_wrapper_named_after_furniture():
+    tree = html.fit_tree(html.labelled_rows())
+    body = "This is the complete article of the page, and it has quite a few words to read. " * 3
+    article = f"<article><p>{body}</p><div class='share'>Tell your friends</div></article>"
+    for wrapper in ("<div class='layout with-sidebar'>", "<div id='page-comments'>", "<form action='/'>", "<div class='social'><div class='share-page'>"):
+        assert html.main_text(f"<body>{wrapper}{article}", tree) == body.strip(), wrapper
+        assert html.main_text(f"<body>{wrapper}{article.replace('article>', 'main>')}", tree) == body.strip(), wrapper
+    assert html.main_text(f"<body><div class='layout with-sidebar'><p>{body}</p></div>", tree) == body.strip()
+    comment = f"<div id='comments'><article class='comment-body'><p>{body}</p></article></div>"
+    assert html.main_text(f"<body>{comment}<aside>{article}</aside>", tree) == ""
+
+
 def test_url_rules_and_links(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     rows = [

@@ -4,7 +4,8 @@ A page is cut into blocks of text at every tag that starts a new line. Each bloc
 has its word count, the share of its words inside links, the same two figures of the
 blocks before and after it, and whether an enclosing element is marked as page
 furniture (menus, headers, footers, sidebars, adverts, forms, notices, comments) or
-as the article. A decision tree fitted to the short labelled table below tells which
+as the article. Wrappers of whole pages often have names like "layout with-sidebar", so
+an article is no furniture for the name of what it stands in. A decision tree fitted to the short labelled table below tells which
 blocks belong to the main text.
 
 Extraction needs one page at a time, so it runs inside the scan's tasks, without a
@@ -18,6 +19,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from enum import IntEnum
 from typing import NamedTuple
 
 import pandas as pd
@@ -99,13 +101,15 @@ _VOID = frozenset("area base br col embed hr img input link meta source track wb
 _FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button".split())
 _ARTICLE_TAGS = frozenset("article main".split())
 _FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|banner|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|"
+    r"(?:^|\s|(?<!\bwith)(?<!\bhas)(?<!\bno)[_-])(?:ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|banner|promo(?:tion)?|nav(?:bar|igation)?|menu|breadcrumbs?|"
     r"sidebar|side-?bar|footer|masthead|header|site-?header|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|"
     r"signup|login|share|sharing|social|related|recommended|comments?|replies|disqus|widget|pager|pagination|toolbar)(?:$|[\s_-])",
     re.I,
 )
 _FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+# Comments are often marked up as articles of their own.
+_COMMENT = re.compile(r"(?:^|\s)comment(?:-\w+)?(?:\s|$)", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
@@ -117,22 +121,36 @@ class Block(NamedTuple):
     article: bool
 
 
-def _is_furniture(tag: str, attrs: str, in_article: bool) -> bool:
+class Mark(IntEnum):
+    """Whether an element is furniture: by what it is, or only by its name or as a form, which may wrap an article."""
+
+    NONE = 0
+    WRAPPER = 1
+    FURNITURE = 2
+
+
+def _furniture_mark(tag: str, attrs: str, in_article: bool) -> Mark:
     if tag in ("html", "body", "article", "main"):
-        return False
-    if tag in _FURNITURE_TAGS or tag == "header" and not in_article:
-        return True
+        return Mark.NONE
+    if tag in _FURNITURE_TAGS and tag != "form" or tag == "header" and not in_article:
+        return Mark.FURNITURE
+    mark = Mark.WRAPPER if tag == "form" else Mark.NONE
     if not attrs:
-        return False
+        return mark
     for name, *values in _NAMED.findall(attrs):
         value = "".join(values)
         if name.lower() == "role":
             if value.lower() in _FURNITURE_ROLES:
-                return True
+                return Mark.FURNITURE
         elif _FURNITURE_NAMES.search(value):
             if not (in_article and re.search(r"header", value, re.I)):
-                return True
-    return bool(_HIDDEN.search(attrs))
+                mark = Mark.WRAPPER
+    return Mark.FURNITURE if _HIDDEN.search(attrs) else mark
+
+
+def _opens_article(tag: str, attrs: str) -> bool:
+    """Whether the element holds an article of the page, not a comment on it."""
+    return tag in _ARTICLE_TAGS and not any(_COMMENT.search("".join(values)) for _, *values in _NAMED.findall(attrs))
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -140,15 +158,16 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []
+    # Open elements, each with the counts of marks around it.
+    stack: list[tuple[str, int, int, int]] = []
     opened: Counter[str] = Counter()
-    furniture = article = links = 0
+    furniture = wrappers = article = links = 0
 
     def finish() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
             in_links = len(html.unescape(" ".join(linked)).split())
-            blocks.append(Block(text, len(text.split()), in_links, furniture > 0, article > 0))
+            blocks.append(Block(text, len(text.split()), in_links, furniture + wrappers > 0, article > 0))
         parts.clear()
         linked.clear()
 
@@ -172,23 +191,24 @@ def text_blocks(page: str) -> list[Block]:
         if tag in _VOID or token["attrs"].endswith("/"):
             continue
         if not token["end"]:
-            marks = _is_furniture(tag, token["attrs"], article > 0), tag in _ARTICLE_TAGS
+            marks = _furniture_mark(tag, token["attrs"], article > 0), tag in _ARTICLE_TAGS
             if marks[0] and tag in _INLINE:
                 finish()
             if tag in _INLINE and not marks[0] or tag in ("p", "li", "td", "tr", "dt", "dd", "option") and not any(marks):
                 continue  # often left open, and without a mark to carry
-            stack.append((tag, *marks))
+            stack.append((tag, furniture, wrappers, article))
             opened[tag] += 1
-            furniture += marks[0]
+            furniture += marks[0] == Mark.FURNITURE
+            wrappers += marks[0] == Mark.WRAPPER
+            if not article and _opens_article(tag, token["attrs"]):
+                wrappers = 0
             article += marks[1]
         elif opened[tag]:
             if tag in _INLINE:
                 finish()
             while True:
-                name, was_furniture, was_article = stack.pop()
+                name, furniture, wrappers, article = stack.pop()
                 opened[name] -= 1
-                furniture -= was_furniture
-                article -= was_article
                 if name == tag:
                     break
     add(page[at:])
