@@ -274,6 +274,10 @@ def test_url_rules_and_links(spark):
     assert urls.judge_urls(pages.limit(0)).count() == 0
 
 
+def _scores(texts, model):
+    return toxicity.with_toxicity(texts.select("text", "toxic", toxicity.text_key().alias("key")), texts, model).collect()
+
+
 def test_toxicity_held_out(spark):
     bad = ["gnarfoo", "blechbar", "zorkbaz"]
     rows = []
@@ -284,13 +288,27 @@ def test_toxicity_held_out(spark):
         rows.append((n, " ".join(words), int(n % 5 == 0)))
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.fit(table, table.where(~toxicity.held_out()))
-    held = table.where(toxicity.held_out()).collect()
-    assert sum((model.score(r.text) >= 0.5) == bool(r.toxic) for r in held) >= 0.95 * len(held)
-    assert 0 <= model.score(None) <= 1 and model.score("") == model.score("...")
+    held = _scores(table.where(toxicity.held_out()), model)
+    assert sum((r.score >= 0.5) == bool(r.toxic) for r in held) >= 0.95 * len(held)
+    blank, empty, dots = _scores(spark.createDataFrame([(None, 0), ("", 0), ("...", 0)], "text string, toxic int").coalesce(1), model)
+    assert 0 <= blank.score <= 1 and blank.score == empty.score == dots.score
+    harmless = {r.doc_id for r in toxicity.harmless(table, model).collect()}
+    assert len(harmless ^ {i for i, _, toxic in rows if not toxic}) <= 0.05 * len(rows)
+    any_text = spark.createDataFrame([("any text", 0)], "text string, toxic int")
     one_class = toxicity.fit(table, table.where("toxic = 0"))
-    assert one_class.score("any text") == 0
+    assert _scores(any_text, one_class)[0].score == 0
     nothing = toxicity.fit(table.limit(0), table.limit(0))
-    assert nothing.score("any text") == 0
+    assert _scores(any_text, nothing)[0].score == 0
+
+
+def test_toxic_words_that_start_like_ordinary_ones(spark, monkeypatch):
+    rows = [(n, " ".join(f"w{'abcdefghij'[(n * k) % 10]}" for k in range(20)) + (" gnarfoo" if n % 4 == 0 else " gnarbar"), int(n % 4 == 0)) for n in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    found = _scores(table, toxicity.fit(table, table))
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
+    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", -1)
+    joined = _scores(table, toxicity.fit(table, table))
+    assert sorted(r.score for r in joined) == pytest.approx(sorted(r.score for r in found))
 
 
 def test_jobs_run_on_the_smallest_tables(spark, small_root):
