@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("bronze_txn", "landing_csv", "scored_txn")
+TABLES = ("bronze_txn", "landing_csv", "scored_txn", "silver_runs", "resent_csv")
 
 
 def duck_rows(sql: str, root: str, tables=TABLES):

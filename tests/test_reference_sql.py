@@ -18,6 +18,8 @@ MODULES = [
     "txsieve.plans.analysis",
     "txsieve.plans.layers",
     "txsieve.plans.streams",
+    "txsieve.plans.history",
+    "txsieve.plans.tracing",
 ]
 
 

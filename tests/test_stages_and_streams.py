@@ -79,6 +79,8 @@ def test_incremental_merge_matches_a_full_run(spark, small_root, scratch):
     merged, full = Layout(os.path.join(scratch, "m")), Layout(os.path.join(scratch, "f"))
     promote(bronze.where(before), merged, run_ts=RUN_TS)
     merge_new_loads(bronze.where(~before), merged, run_ts=RUN_TS)
+    # Started again, the same run adds nothing.
+    merge_new_loads(bronze.where(~before), merged, run_ts=RUN_TS)
     promote(bronze, full, run_ts=RUN_TS)
     for name in ("silver", "quarantine", "dq_metrics"):
         a = tables.read_table(spark, getattr(merged, name))

@@ -14,15 +14,35 @@ from pyspark.sql import DataFrame, SparkSession
 from txsieve.functions.rules import active_rules, any_violation
 from txsieve.functions.sentiment import NEGATIVE_WORDS, POSITIVE_WORDS, Scorer, lexicon_scorer, with_sentiment
 from txsieve.operators.validate import dedup
-from txsieve.schema import TABLE_SCHEMAS
+from txsieve.schema import LINE_TABLES, TABLE_SCHEMAS
 from txsieve.session import DEFAULT_AS_OF, table_path
 
 
+class TableMismatch(ValueError):
+    """A stored table whose columns don't fit what the jobs expect of it."""
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table under ``root``, read with its declared schema when it has one."""
-    schema = TABLE_SCHEMAS.get(name)
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(table_path(root, name))
+    """A table under ``root`` with all the columns stored in any of its files.
+
+    Columns that the jobs know come first, in their declared order, and must have the
+    declared types; others follow, so a column added to the feed later takes part in
+    everything that compares or keeps whole rows. A known column that no file holds
+    is left out: rules that need it name it in their error. Tables of lines can't do
+    without any of their columns.
+    """
+    df = spark.read.option("mergeSchema", "true").parquet(table_path(root, name))
+    declared = TABLE_SCHEMAS.get(name)
+    if declared is None:
+        return df
+    stored = {f.name: f.dataType for f in df.schema.fields}
+    for f in declared.fields:
+        if f.name in stored and stored[f.name] != f.dataType:
+            raise TableMismatch(f"column {f.name} of {name} is {stored[f.name].simpleString()}, not {f.dataType.simpleString()}")
+        if f.name not in stored and name in LINE_TABLES:
+            raise TableMismatch(f"table {name} lacks the column {f.name}")
+    known = [f.name for f in declared.fields if f.name in stored]
+    return df.select(*known, *[c for c in df.columns if c not in known])
 
 
 def bronze(spark: SparkSession, root: str) -> DataFrame:

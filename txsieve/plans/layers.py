@@ -65,7 +65,7 @@ def silver_incremental_merge(
     rows = bronze(spark, root)
     before = F.col(BRONZE_TS) < F.lit(cutoff)
     promote(rows.where(before), layout, as_of, run_ts1)
-    merge_new_loads(rows.where(~before), layout, as_of, run_ts2)
+    merge_new_loads(rows.where(~before), layout, as_of, run_ts=run_ts2)
     return tables.read_table(spark, layout.silver)
 
 

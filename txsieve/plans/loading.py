@@ -35,13 +35,17 @@ def malformed_file_report(spark: SparkSession, root: str) -> DataFrame:
 
 # DuckDB restatement of the record checks, used as the reference for the file report.
 _FIELD_SQL = r'"(?:[^"]|"")*"|[^,"][^,]*|'
-_RECORDS_SQL = rf"""recs AS (
+
+
+def records_sql(source: str = "landing_csv") -> str:
+    """CTE ``checked``: the lines of ``source`` with their fields ``t`` and whether they are ``bad``."""
+    return rf"""recs AS (
   SELECT file_name, line_no, line,
     regexp_full_match(line, '(?:{_FIELD_SQL})(?:,(?:{_FIELD_SQL}))*') AND strpos(line, chr(10)) = 0
       AND strpos(line, chr(13)) = 0 AS wf,
     list_transform(regexp_extract_all(',' || line, ',({_FIELD_SQL})', 1),
       lambda f: nullif(CASE WHEN starts_with(f, '"') THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END, '')) AS t
-  FROM landing_csv
+  FROM {source}
 ), checked AS (
   SELECT *, NOT wf OR len(t) <> 8
     OR (t[4] IS NOT NULL AND (NOT regexp_full_match(t[4], '[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)')
@@ -53,6 +57,9 @@ _RECORDS_SQL = rf"""recs AS (
   FROM recs
 )"""
 
+
+_RECORDS_SQL = records_sql()
+
 MALFORMED_FILE_REPORT_SQL = f"""WITH {_RECORDS_SQL}
 SELECT file_name,
   CAST(count(*) FILTER (WHERE line_no > 1) AS BIGINT) AS records,

@@ -1,30 +1,33 @@
-"""The three pipeline stages, the end-to-end run, its summary and incremental silver.
+"""The three pipeline stages, the end-to-end run, its summary, incremental silver and
+taking loads back.
 
 Layout of a pipeline root (each a Parquet table directory)::
 
     <root>/bronze  <root>/silver  <root>/quarantine  <root>/dq_metrics
     <root>/gold/daily_revenue  <root>/gold/quarantine_metrics
 
-Silver reads bronze once for quarantine (a filter, no shuffle) and once for silver:
-rows are grouped on the bronze columns (one shuffle, with map-side combining of
-copies), each distinct row is labelled once after it, the per-rule and duplicate
-metrics are observed on that same pass, and the valid groups are written as
-silver. Scoring is deterministic, so both reads agree.
+Silver reads bronze once: rows are grouped on the bronze columns (one shuffle, with
+map-side combining of copies) and each distinct row is labelled and judged once after
+it. The judged groups are stored, and silver, quarantine and the metrics are made from
+that table.
+
+A run is known by its ``run_ts``. Loads and merges are stored under it, so a run that
+was stopped can be started again with the same time and adds nothing twice.
 """
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsieve.functions.rules import Rule, active_rules, any_violation
+from txsieve.functions.rules import Rule, active_rules, failure_reason
 from txsieve.functions.sentiment import Scorer, lexicon_scorer, with_sentiment
-from txsieve.operators import metrics, reports, validate
-from txsieve.schema import BRONZE_TS, DUPLICATES_METRIC, METRICS_TS, SILVER_TS
+from txsieve.operators import metrics, reports
+from txsieve.schema import BRONZE_TS, DUPLICATES_METRIC, METRICS_TS, REASON, SILVER_TS
 from txsieve.session import DEFAULT_AS_OF, DEFAULT_RUN_TS, fresh_dir
 from txsieve.sources import landing, tables
 
@@ -66,7 +69,7 @@ class Layout:
 
     @property
     def state(self) -> str:
-        """Running totals that keep incremental merges exact (one row)."""
+        """Rows, distinct rows and rule failures per load, from which the metrics are summed."""
         return self.path("_silver_state")
 
 
@@ -76,51 +79,96 @@ class BronzeNotEmpty(RuntimeError):
 
 # --- bronze -------------------------------------------------------------------------
 
+def run_name(run_ts: datetime) -> str:
+    """The name under which a run stores its rows: its time in UTC."""
+    moment = run_ts.astimezone(timezone.utc) if run_ts.tzinfo else run_ts
+    return moment.strftime("%Y%m%dT%H%M%S.%fZ")
+
+
 def ingest(landing_lines: DataFrame, bronze_path: str, run_ts: datetime) -> DataFrame:
     """Append the loadable records of the landing files to bronze, stamped ``run_ts``.
 
-    Files with a malformed record contribute nothing. Returns the appended rows,
+    Files with a malformed record contribute nothing. Starting the same run again, after
+    a stop or a success, leaves its records in bronze once. Returns the appended rows,
     read back from bronze.
     """
-    batch = landing.bronze_batch(landing_lines, run_ts)
-    tables.append(batch, bronze_path)
     spark = landing_lines.sparkSession
-    return tables.read_table(spark, bronze_path).where(F.col(BRONZE_TS) == F.lit(run_ts)).select(*batch.columns)
+    batch = landing.bronze_batch(landing_lines, run_ts)
+    tables.append_once(batch, bronze_path, run_name(run_ts))
+    return spark.read.parquet(tables.batch_folder(bronze_path, run_name(run_ts))).select(*batch.columns)
 
 
 # --- silver -------------------------------------------------------------------------
 
-_STATE_SCHEMA = "total_rows bigint, silver_rows bigint, quarantine_distinct bigint"
+# Copies of one row that a task writes out at most when groups of copies are expanded.
+COPIES_PER_TASK = 100_000
 
 
-def _metric_exprs(rules: tuple[Rule, ...]):
+def judged_groups(bronze_df: DataFrame, as_of: date, scorer: Scorer | None) -> tuple[DataFrame, tuple[Rule, ...], str]:
+    """The distinct rows of bronze with copies, label and failure reason, stored; their rules; their folder.
+
+    The label is a function of the row, so each distinct row is scored once, after the
+    shuffle that gathers its copies. The caller removes the folder.
+    """
+    spark = bronze_df.sparkSession
+    groups = with_sentiment(metrics.copy_groups(bronze_df), scorer)
+    rules = active_rules(groups, as_of)
+    folder = fresh_dir(spark, "copy-groups")
+    groups.withColumn(REASON, failure_reason(rules)).write.parquet(folder)
+    return spark.read.parquet(folder), rules, folder
+
+
+def expand_copies(groups: DataFrame, per_task: int = COPIES_PER_TASK) -> DataFrame:
+    """Each row as often as its ``_copies`` says.
+
+    Groups of more than ``per_task`` copies are cut into parts, which are dealt out
+    over the tasks before they are expanded.
+    """
+    spark = groups.sparkSession
     n = F.col(_COPIES)
-    bad = any_violation(rules)
-    exprs = [
-        F.coalesce(F.sum(F.when(r.violation, n).otherwise(0)), F.lit(0)).cast("bigint").alias(r.name)
-        for r in rules
-    ]
-    exprs += [
-        F.coalesce(F.sum(n - 1), F.lit(0)).cast("bigint").alias(DUPLICATES_METRIC),
-        F.coalesce(F.sum(n), F.lit(0)).cast("bigint").alias("total_rows"),
-        F.count(F.when(~bad, F.lit(1))).cast("bigint").alias("silver_rows"),
-        F.count(F.when(bad, F.lit(1))).cast("bigint").alias("quarantine_distinct"),
-    ]
-    return exprs
-
-
-def _write_metrics(spark: SparkSession, layout: Layout, rules, counts: dict, run_ts: datetime) -> None:
-    names = [r.name for r in rules] + [DUPLICATES_METRIC]
-    metrics_df = spark.createDataFrame(
-        [(name, int(counts[name])) for name in names],
-        "rule_name string, failed_record_count bigint",
-    ).withColumn(METRICS_TS, F.lit(run_ts).cast("timestamp"))
-    tables.overwrite_enforcing_schema(metrics_df, layout.dq_metrics)
-    state = spark.createDataFrame(
-        [(int(counts["total_rows"]), int(counts["silver_rows"]), int(counts["quarantine_distinct"]))],
-        _STATE_SCHEMA,
+    columns = [c for c in groups.columns if c != _COPIES]
+    few = groups.where(n <= per_task)
+    start = F.explode(F.sequence(F.lit(0).cast("bigint"), n - 1, F.lit(per_task).cast("bigint")))
+    parts = groups.where(n > per_task).withColumn("_start", start)
+    parts = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "_start")
+    parts = parts.withColumn(_COPIES, F.least(F.lit(per_task).cast("bigint"), n - F.col("_start")))
+    once_each = F.explode(F.sequence(F.lit(1).cast("bigint"), n)).alias("_copy")
+    return few.select(*columns, once_each).unionByName(parts.select(*columns, once_each)).drop("_copy")
+
+
+def _quarantined(groups: DataFrame) -> DataFrame:
+    return expand_copies(groups.where(F.col(REASON) != ""))
+
+
+def _silver(groups: DataFrame) -> DataFrame:
+    return groups.where(F.col(REASON) == "").drop(_COPIES, REASON)
+
+
+def _load_counts(groups: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Per load: rows, distinct rows, and rows that break each rule."""
+    n = F.col(_COPIES)
+    return groups.groupBy(BRONZE_TS).agg(
+        F.sum(n).cast("bigint").alias("total_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
+        *[metrics.count_if(r.violation, n).alias(r.name) for r in rules],
+    )
+
+
+def _write_metrics(spark: SparkSession, layout: Layout, run_ts: datetime) -> None:
+    """Replace dq_metrics by the sums of the counts per load."""
+    state = tables.read_table(spark, layout.state)
+    names = [c for c in state.columns if c not in (BRONZE_TS, "total_rows", "distinct_rows")]
+    total = {c: F.coalesce(F.sum(c), F.lit(0)) for c in [*names, "total_rows", "distinct_rows"]}
+    wide = state.agg(
+        *[total[c].alias(c) for c in names],
+        (total["total_rows"] - total["distinct_rows"]).alias(DUPLICATES_METRIC),
     )
-    tables.overwrite(state, layout.state)
+    dq = metrics.unpivot_metrics(wide, [*names, DUPLICATES_METRIC])
+    tables.overwrite_enforcing_schema(stamped(dq, METRICS_TS, run_ts), layout.dq_metrics)
+
+
+def stamped(df: DataFrame, column: str, run_ts: datetime) -> DataFrame:
+    return df.withColumn(column, F.lit(run_ts).cast("timestamp"))
 
 
 def promote(
@@ -137,25 +185,12 @@ def promote(
     parameters after a stop reaches the same tables.
     """
     spark = bronze_df.sparkSession
-    scored = with_sentiment(bronze_df, scorer)
-    rules = active_rules(scored, as_of)
-
-    tables.overwrite(validate.quarantine(scored, rules), layout.quarantine)
-
-    # One shuffle: copy groups feed the silver write, and the metrics are observed
-    # on the same pass (result-stage metrics count each partition once, even when
-    # tasks are retried).
-    # Copies are grouped on the bronze columns and each distinct row is labelled
-    # once, after the shuffle (the label is a function of the row).
-    observation = Observation("dq_metrics")
-    groups = with_sentiment(metrics.copy_groups(bronze_df), scorer).observe(observation, *_metric_exprs(rules))
-    silver = (
-        groups.where(~any_violation(rules))
-        .drop(_COPIES)
-        .withColumn(SILVER_TS, F.lit(run_ts).cast("timestamp"))
-    )
-    tables.overwrite(silver, layout.silver)
-    _write_metrics(spark, layout, rules, observation.get, run_ts)
+    groups, rules, folder = judged_groups(bronze_df, as_of, scorer)
+    tables.overwrite(_quarantined(groups), layout.quarantine)
+    tables.overwrite(stamped(_silver(groups), SILVER_TS, run_ts), layout.silver)
+    tables.overwrite(_load_counts(groups, rules), layout.state)
+    _write_metrics(spark, layout, run_ts)
+    tables.remove_own(spark, folder)
 
 
 # --- gold ---------------------------------------------------------------------------
@@ -191,7 +226,7 @@ def full_run(
     if has_data:
         tables.overwrite(batch, layout.bronze)
     else:
-        tables.append(batch, layout.bronze)
+        tables.append_once(batch, layout.bronze, run_name(run_ts))
     promote(tables.read_table(spark, layout.bronze), layout, as_of, run_ts)
     build_gold(spark, layout)
     return tables.read_table(spark, layout.daily_revenue)
@@ -205,7 +240,7 @@ def append_and_run(
 ) -> None:
     """One regular run: append the landing files to bronze, then silver and gold."""
     spark = landing_lines.sparkSession
-    tables.append(landing.bronze_batch(landing_lines, run_ts), layout.bronze)
+    ingest(landing_lines, layout.bronze, run_ts)
     promote(tables.read_table(spark, layout.bronze), layout, as_of, run_ts)
     build_gold(spark, layout)
 
@@ -213,7 +248,8 @@ def append_and_run(
 def run_summary_of(spark: SparkSession, layout: Layout, run_ts: datetime) -> DataFrame:
     """Seven counts of what a run wrote, each read from the written tables.
 
-    Each count is a scalar subquery over one table, so the summary is a single
+    ``copies_removed`` are the copies of valid rows that silver left out: all rows less
+    the quarantined and the kept ones. Each count is a scalar subquery over one table, so the summary is a single
     lazily planned frame of (metric, value) rows.
     """
     def count_of(df: DataFrame):
@@ -223,13 +259,16 @@ def run_summary_of(spark: SparkSession, layout: Layout, run_ts: datetime) -> Dat
     silver = tables.read_table(spark, layout.silver)
     dq = tables.read_table(spark, layout.dq_metrics)
     surplus = dq.where(F.col("rule_name") == DUPLICATES_METRIC).agg(F.max("failed_record_count")).scalar()
+    quarantined = tables.read_table(spark, layout.quarantine)
+    all_rows = tables.read_table(spark, layout.state).agg(F.coalesce(F.sum("total_rows"), F.lit(0))).scalar()
     wide = bronze_rows.where(F.col(BRONZE_TS) == F.lit(run_ts)).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows_appended")
     ).select(
         "rows_appended",
         count_of(silver).cast("bigint").alias("clean_rows"),
-        count_of(tables.read_table(spark, layout.quarantine)).cast("bigint").alias("quarantined_rows"),
+        count_of(quarantined).cast("bigint").alias("quarantined_rows"),
         surplus.cast("bigint").alias("duplicate_rows_removed"),
+        (all_rows - count_of(quarantined) - count_of(silver)).cast("bigint").alias("copies_removed"),
         count_of(tables.read_table(spark, layout.daily_revenue)).cast("bigint").alias("daily_revenue_rows"),
         count_of(tables.read_table(spark, layout.quarantine_metrics)).cast("bigint").alias("quarantine_metrics_rows"),
     )
@@ -268,7 +307,8 @@ def merge_new_loads(
     new_bronze: DataFrame,
     layout: Layout,
     as_of: date = DEFAULT_AS_OF,
-    run_ts: datetime = DEFAULT_RUN_TS,
+    *,
+    run_ts: datetime,
     scorer: Scorer | None = lexicon_scorer,
 ) -> None:
     """Merge bronze rows loaded after the last silver run into silver, quarantine and dq_metrics.
@@ -276,47 +316,68 @@ def merge_new_loads(
     Only the new rows are scored and grouped. A new valid row enters silver unless
     an identical row is already there (all columns but the processing time, NULL
     equal to NULL), found by a null-safe anti-join that Spark plans as an equi-join.
-    New invalid rows are appended to quarantine. Rule counts add up; the duplicate
-    surplus, (all rows) - (distinct rows), stays exact through the running totals
-    in the state table. Existing silver and quarantine files are never rewritten.
+    New invalid rows are appended to quarantine. The new loads' counts join those of
+    earlier ones, from which the metrics are summed. Files of earlier runs are never
+    rewritten.
+
+    Everything is stored under ``run_ts``. A merge that was stopped is finished by
+    starting it again with the same time; each new merge needs a time of its own.
     """
     spark = new_bronze.sparkSession
-    scored = with_sentiment(new_bronze, scorer)
-    rules = active_rules(scored, as_of)
-    cols = scored.columns
-    bad = any_violation(rules)
-
-    observation = Observation("merge")
-    staged_groups = fresh_dir(spark, "merge-groups")
-    metrics.copy_groups(scored).observe(observation, *_metric_exprs(rules)).write.parquet(staged_groups)
-    new_counts = observation.get
-    groups = spark.read.parquet(staged_groups)
-
-    def not_in(df: DataFrame, existing: DataFrame) -> DataFrame:
-        cond = [df[c].eqNullSafe(existing[c]) for c in cols]
-        return df.join(existing, cond, "left_anti")
-
-    old_silver = _could_match(tables.read_table(spark, layout.silver).select(*cols), scored)
-    old_quarantine = _could_match(tables.read_table(spark, layout.quarantine).select(*cols), scored)
-    additions = not_in(groups.where(~bad).select(*cols), old_silver)
-    staged_additions = fresh_dir(spark, "merge-silver")
-    additions.withColumn(SILVER_TS, F.lit(run_ts).cast("timestamp")).write.parquet(staged_additions)
-    added = spark.read.parquet(staged_additions)
-    new_distinct_bad = not_in(groups.where(bad).select(*cols), old_quarantine).count()
-
-    old_metrics = {r["rule_name"]: r["failed_record_count"] for r in tables.read_table(spark, layout.dq_metrics).collect()}
-    state = tables.read_table(spark, layout.state).first()
-    totals = {
-        "total_rows": state["total_rows"] + new_counts["total_rows"],
-        "silver_rows": state["silver_rows"] + added.count(),
-        "quarantine_distinct": state["quarantine_distinct"] + new_distinct_bad,
-    }
-    counts = {r.name: old_metrics.get(r.name, 0) + new_counts[r.name] for r in rules}
-    counts[DUPLICATES_METRIC] = totals["total_rows"] - totals["silver_rows"] - totals["quarantine_distinct"]
-    counts.update(totals)
-
-    tables.append(added, layout.silver)
-    tables.append(validate.quarantine(scored, rules), layout.quarantine)
-    _write_metrics(spark, layout, rules, counts, run_ts)
-    tables.remove_own(spark, staged_additions)
-    tables.remove_own(spark, staged_groups)
+    run = run_name(run_ts)
+    groups, rules, folder = judged_groups(new_bronze, as_of, scorer)
+    cols = [c for c in groups.columns if c not in (_COPIES, REASON)]
+
+    def not_in(df: DataFrame, path: str) -> DataFrame:
+        existing = _could_match(tables.read_table(spark, path).select(*cols), new_bronze)
+        return df.select(*cols).join(existing, [df[c].eqNullSafe(existing[c]) for c in cols], "left_anti")
+
+    if not tables.exists(spark, tables.batch_folder(layout.silver, run)):
+        additions = not_in(_silver(groups), layout.silver)
+        tables.append_once(stamped(additions, SILVER_TS, run_ts), layout.silver, run)
+    # The counts compare quarantine with the new rows, so they come before those are in it.
+    if not tables.exists(spark, tables.batch_folder(layout.state, run)):
+        added = spark.read.parquet(tables.batch_folder(layout.silver, run)).select(BRONZE_TS)
+        new_invalid = not_in(groups.where(F.col(REASON) != ""), layout.quarantine).select(BRONZE_TS)
+        distinct = added.unionByName(new_invalid).groupBy(BRONZE_TS).agg(F.count(F.lit(1)).alias("distinct_rows"))
+        counts = _load_counts(groups, rules).drop("distinct_rows").unionByName(distinct, allowMissingColumns=True)
+        tables.append_once(counts, layout.state, run)
+    tables.append_once(_quarantined(groups), layout.quarantine, run)
+    _write_metrics(spark, layout, run_ts)
+    tables.remove_own(spark, folder)
+
+
+# --- taking loads back --------------------------------------------------------------
+
+def roll_back(spark: SparkSession, layout: Layout, from_ts: datetime, to_ts: datetime, run_ts: datetime) -> bool:
+    """Take the loads from ``from_ts`` up to, not including, ``to_ts`` out of every table.
+
+    Equal rows share their load time, so no other load's row in silver or quarantine
+    depends on the removed ones: both are filtered, not validated anew. The metrics are
+    summed from the counts of the other loads, and revenue is recomputed for the dates
+    that the removed rows bear. Returns False, and writes nothing, when bronze has no
+    such load.
+
+    Bronze is cut last: until then the removed rows can still be found there, so a
+    rollback that was stopped is finished by running it again. Each table is replaced by
+    a filtered copy, one pass over its files without a shuffle.
+    """
+    faulty = F.coalesce((F.col(BRONZE_TS) >= F.lit(from_ts)) & (F.col(BRONZE_TS) < F.lit(to_ts)), F.lit(False))
+    removed = tables.read_table(spark, layout.bronze).where(faulty)
+    if removed.isEmpty():
+        return False
+    for path in (layout.silver, layout.quarantine, layout.state):
+        tables.overwrite(tables.read_table(spark, path).where(~faulty), path)
+    _write_metrics(spark, layout, run_ts)
+
+    dates = removed.select(F.col("transaction_date").alias("_date")).distinct()
+
+    def on_dates(df: DataFrame, how: str) -> DataFrame:
+        return df.join(dates, df["transaction_date"].eqNullSafe(dates["_date"]), how)
+
+    silver = tables.read_table(spark, layout.silver)
+    untouched = on_dates(tables.read_table(spark, layout.daily_revenue), "left_anti")
+    tables.overwrite(untouched.unionByName(reports.daily_revenue(on_dates(silver, "left_semi"))), layout.daily_revenue)
+    tables.overwrite(reports.by_reason(tables.read_table(spark, layout.quarantine)), layout.quarantine_metrics)
+    tables.overwrite(tables.read_table(spark, layout.bronze).where(~faulty), layout.bronze)
+    return True

@@ -54,8 +54,7 @@ METRICS_SCHEMA = StructType(  # the dq_metrics table without its audit column
     ]
 )
 
-# Stored layouts of the tables the jobs read. Declaring them means columns missing
-# from older files read as NULL, and no file footers need to be merged.
+# Declared columns of the tables the jobs read. Files may lack some or hold more.
 BRONZE_TABLE_SCHEMA = StructType(
     BRONZE_SCHEMA.fields + [StructField(PROMO_CODE, StringType(), True)]
 )
@@ -69,8 +68,18 @@ LANDING_LINES_SCHEMA = StructType(
         StructField("line", StringType(), True),
     ]
 )
+SILVER_RUNS_SCHEMA = StructType(
+    [
+        StructField("run_ts", TimestampType(), True),
+        StructField("finished_ts", TimestampType(), True),
+        StructField("status", StringType(), True),
+    ]
+)
 TABLE_SCHEMAS = {
     "bronze_txn": BRONZE_TABLE_SCHEMA,
     "scored_txn": SCORED_EXPORT_SCHEMA,
     "landing_csv": LANDING_LINES_SCHEMA,
+    "resent_csv": LANDING_LINES_SCHEMA,
+    "silver_runs": SILVER_RUNS_SCHEMA,
 }
+LINE_TABLES = ("landing_csv", "resent_csv")

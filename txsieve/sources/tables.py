@@ -1,10 +1,12 @@
 """Layer tables stored as Parquet directories: read, append, overwrite, CSV export.
 
-Plain Parquet lacks three guarantees a transactional table format gives, and the
+Plain Parquet lacks four guarantees a transactional table format gives, and the
 writers here restore them for a single writer:
 
 * an append whose column types conflict with the stored table is refused before
   anything is written (new or missing columns are fine and read as NULL);
+* a batch appended under a name is in the table once, however often its run is
+  started;
 * an overwrite writes a complete staged copy first and only then swaps it in, so
   a failed write leaves the old table intact, and a table may be overwritten with
   a result computed from itself;
@@ -22,9 +24,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from txsieve.sources.landing import EXPECTED_HEADER, parse_records
+from txsieve.sources.landing import parse_records
 from txsieve.schema import TRANSACTION_COLUMNS
 
 _PREVIOUS = ".__previous"
@@ -81,20 +84,33 @@ def recover(spark: SparkSession, path: str) -> None:
 
 
 def read_table(spark: SparkSession, path: str, merge_schema: bool = True) -> DataFrame:
-    """Current contents of a table; batches with different columns are merged by name."""
+    """Current contents of a table; batches with different columns are merged by name.
+
+    Batches kept in folders of their own (``append_once``) are part of the table.
+    """
     if not exists(spark, path):
         copies = _previous_copies(spark, path)
         if copies:
             path = copies[0]
-    return spark.read.option("mergeSchema", str(merge_schema).lower()).parquet(path)
+    reader = spark.read.option("mergeSchema", str(merge_schema).lower())
+    return reader.option("recursiveFileLookup", "true").parquet(path)
 
 
 def stored_schema(spark: SparkSession, path: str) -> StructType | None:
+    """Columns of a table, or None when there is no table or only stopped first writes."""
     if not exists(spark, path) and not _previous_copies(spark, path):
         return None
+    if exists(spark, path) and not _visible(spark, path):
+        return None
     return read_table(spark, path).schema
 
 
+def _visible(spark: SparkSession, path: str) -> bool:
+    """Whether a folder holds anything that readers don't ignore."""
+    fs, root = filesystem(spark, path)
+    return any(not s.getPath().getName().startswith(("_", ".")) for s in fs.listStatus(root))
+
+
 def check_append(stored: StructType | None, incoming: StructType) -> None:
     """Refuse a batch that changes the type of a stored column."""
     if stored is None:
@@ -120,6 +136,32 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def batch_folder(path: str, batch: str) -> str:
+    """Where ``append_once`` keeps the rows of ``batch``."""
+    return f"{path}/batch-{batch}"
+
+
+def append_once(df: DataFrame, path: str, batch: str) -> bool:
+    """Append a batch under a name of its own; a second append of that name adds nothing.
+
+    The rows are written to a folder that readers ignore and become visible, all at
+    once, by one rename. So a run that was stopped, or wrongly taken for failed, can
+    be started again: a stopped write was never visible, and a finished one is found
+    by its name. Files of earlier batches aren't touched. Returns whether rows were
+    appended.
+    """
+    spark = df.sparkSession
+    recover(spark, path)
+    target = batch_folder(path, batch)
+    if exists(spark, target):
+        return False
+    check_append(stored_schema(spark, path), df.schema)
+    staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
+    df.write.mode("errorifexists").parquet(staging)
+    _rename(spark, staging, target)
+    return True
+
+
 def overwrite(df: DataFrame, path: str) -> None:
     """Replace the rows and schema of a table, keeping the old one until the new is complete."""
     spark = df.sparkSession
@@ -165,6 +207,9 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+_NO_SEPARATOR = "\u0001\u0002\u0001"
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write UTF-8 CSV files, one header each, that ``read_csv_strict`` reads back unchanged."""
     df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS).csv(path)
@@ -173,15 +218,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 def read_csv_strict(spark: SparkSession, path: str) -> DataFrame:
     """Read CSV files as one load of transaction records; any malformed record fails the read.
 
-    Files are read line by line, so large files split across tasks. Header lines
-    are recognised by their text, as Spark's own CSV reader does for multi-file
-    input; a record equal to the header would be malformed anyway, since its
-    rating is not an integer.
+    Files are read line by line, so large files split across tasks. The first line of
+    each file is its header, whatever it says; blank lines are skipped. A separator
+    that no line holds keeps each line whole, and ``parse_records`` takes it apart.
     """
-    from pyspark.sql import functions as F
-
-    lines = spark.read.text(path).withColumnRenamed("value", "line")
-    lines = lines.withColumn("file_name", F.col("_metadata.file_path")).where(F.col("line") != EXPECTED_HEADER)
+    lines = (
+        spark.read.schema("line string")
+        .options(header="true", sep=_NO_SEPARATOR, quote="")
+        .csv(path)
+        .withColumn("file_name", F.col("_metadata.file_path"))
+    )
     parsed = parse_records(lines)
     guard = F.when(
         F.col("_malformed"),
