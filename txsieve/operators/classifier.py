@@ -72,7 +72,11 @@ def predict(model: PipelineModel, df: DataFrame, text: str, out: str) -> DataFra
 
 
 def holdout_report(model: PipelineModel, rows: DataFrame) -> DataFrame:
-    """Per label: holdout support, precision and recall; plus 'overall' accuracy."""
+    """Per label: holdout support, precision and recall; plus 'overall' accuracy.
+
+    A figure without a base is NULL: the precision of a label that was never predicted,
+    the recall of one that the holdout lacks, and the accuracy over an empty holdout.
+    """
     held = rows.where(F.col("holdout"))
     judged = predict(model, held, "text", "predicted")
     per_label = []
@@ -82,11 +86,11 @@ def holdout_report(model: PipelineModel, rows: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(name).alias("label"),
                 F.count(F.when(truth, 1)).cast("bigint").alias("support"),
-                (F.count(F.when(truth & guess, 1)) / F.count(F.when(guess, 1))).cast("double").alias("precision"),
-                (F.count(F.when(truth & guess, 1)) / F.count(F.when(truth, 1))).cast("double").alias("recall"),
+                F.try_divide(F.count(F.when(truth & guess, 1)), F.count(F.when(guess, 1))).alias("precision"),
+                F.try_divide(F.count(F.when(truth & guess, 1)), F.count(F.when(truth, 1))).alias("recall"),
             )
         )
-    accuracy = (F.count(F.when(F.col("label") == F.col("predicted"), 1)) / F.count(F.lit(1))).cast("double")
+    accuracy = F.try_divide(F.count(F.when(F.col("label") == F.col("predicted"), 1)), F.count(F.lit(1)))
     overall = F.struct(
         F.lit("overall").alias("label"),
         F.count(F.lit(1)).cast("bigint").alias("support"),
@@ -100,5 +104,5 @@ def lexicon_holdout_accuracy(rows: DataFrame) -> DataFrame:
     """Accuracy of the word-list labels on the same holdout rows (one row)."""
     held = rows.where(F.col("holdout")).withColumn("_lexicon", lexicon_scorer(F.col("text")))
     return held.agg(
-        (F.count(F.when(F.col("label") == F.col("_lexicon"), 1)) / F.count(F.lit(1))).alias("accuracy")
+        F.try_divide(F.count(F.when(F.col("label") == F.col("_lexicon"), 1)), F.count(F.lit(1))).alias("accuracy")
     )

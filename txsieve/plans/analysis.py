@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 from txsieve.operators import approx, classifier, inject, outliers, sampling, validate
 from txsieve.plans.common import bronze, clean_scored, scored_bronze, scored_export
 from txsieve.schema import REASON, SENTIMENT, TRANSACTION_COLUMNS
-from txsieve.session import DEFAULT_AS_OF, fresh_dir
+from txsieve.session import DEFAULT_AS_OF, checkpoint_dir, fresh_dir
 
 DEFAULT_SEED = 42
 
@@ -105,6 +105,7 @@ def inject_rating_mismatch(
 
 
 def _trained(spark: SparkSession, root: str, seed: int):
+    checkpoint_dir(spark)
     rows = classifier.training_rows(scored_export(spark, root), "customer_review", SENTIMENT, seed).checkpoint()
     return rows, classifier.train(rows)
 

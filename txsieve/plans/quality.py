@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, TimestampType
 
 from txsieve.functions.rules import active_rules, any_violation
 from txsieve.functions.sentiment import with_sentiment
@@ -252,7 +252,9 @@ def column_null_profile(spark: SparkSession, root: str) -> DataFrame:
     fields = df.schema.fields
     entries = []
     for f in fields:
-        value = F.col(f.name).cast("string")
+        # The text of a time can be the same for two times, when clocks are set back.
+        is_time = isinstance(f.dataType, TimestampType)
+        value = (F.unix_micros(f.name) if is_time else F.col(f.name)).cast("string")
         is_string = isinstance(f.dataType, StringType)
         blank = (F.length(F.trim(F.col(f.name))) == 0) if is_string else F.lit(None).cast("boolean")
         entries.append(

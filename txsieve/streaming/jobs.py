@@ -191,10 +191,18 @@ def _per_batch(
     checkpoint: str,
     handle: Callable[[DataFrame, int], DataFrame],
 ) -> None:
-    """Run ``handle`` on every micro-batch and store its result under the batch id."""
+    """Run ``handle`` on every micro-batch and store its result under the batch id.
+
+    The batch is kept while it is handled, so that its rows are scored, and its
+    deduplication state read, once, however often ``handle`` uses it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, batch_id).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        kept = batch.persist()
+        try:
+            handle(kept, batch_id).write.mode("overwrite").parquet(_batch_folder(out, batch_id))
+        finally:
+            kept.unpersist()
 
     q = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     _run(q)
@@ -324,12 +332,19 @@ def stream_landing_ingest(
 
     Each micro-batch holds whole files (a file's lines are committed together).
     Files with a malformed record are recorded as rejected; the others are
-    appended with one load time per file, ``run_ts`` plus the batch id in hours
-    plus the file's rank in the batch in seconds.
+    appended with one load time per file, ``run_ts`` plus the batch id in hours plus the
+    file's rank in the batch in microseconds, of which an hour has 3.6 billion.
     """
     lines = read_stream(spark, landing_path, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        kept = batch.persist()
+        try:
+            ingest(kept, batch_id)
+        finally:
+            kept.unpersist()
+
+    def ingest(batch: DataFrame, batch_id: int) -> None:
         report = landing.file_report(batch)
         report.where(~F.col("accepted")).write.mode("overwrite").parquet(_batch_folder(rejected_out, batch_id))
         ranks = report.select(
@@ -338,7 +353,7 @@ def stream_landing_ingest(
         accepted = landing.loadable_records(batch).join(ranks, "file_name")
         base = F.lit(run_ts).cast("timestamp") + F.make_dt_interval(hours=F.lit(batch_id))
         stamped = accepted.withColumn(
-            BRONZE_TS, base + F.make_dt_interval(secs=F.col("_rank").cast("decimal(18,6)"))
+            BRONZE_TS, base + F.make_dt_interval(secs=(F.col("_rank") / 1_000_000).cast("decimal(18,6)"))
         )
         stamped.select(*landing.TRANSACTION_COLUMNS, BRONZE_TS).write.mode("overwrite").parquet(
             _batch_folder(bronze_out, batch_id)
