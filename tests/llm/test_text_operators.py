@@ -275,7 +275,7 @@ def test_url_rules_and_links(spark):
 
 
 def _scores(texts, model):
-    return toxicity.with_toxicity(texts.select("text", "toxic", toxicity.text_key().alias("key")), texts, model).collect()
+    return texts.select("*", toxicity.toxicity(texts.sparkSession, model).alias("score")).collect()
 
 
 def test_toxicity_held_out(spark):
@@ -301,14 +301,59 @@ def test_toxicity_held_out(spark):
     assert _scores(any_text, nothing)[0].score == 0
 
 
-def test_toxic_words_that_start_like_ordinary_ones(spark, monkeypatch):
+def test_toxic_words_that_start_like_ordinary_ones(spark):
     rows = [(n, " ".join(f"w{'abcdefghij'[(n * k) % 10]}" for k in range(20)) + (" gnarfoo" if n % 4 == 0 else " gnarbar"), int(n % 4 == 0)) for n in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     found = _scores(table, toxicity.fit(table, table))
     assert all((r.score >= 0.5) == bool(r.toxic) for r in found)
-    monkeypatch.setattr(toxicity, "BROADCAST_ROWS", -1)
-    joined = _scores(table, toxicity.fit(table, table))
-    assert sorted(r.score for r in joined) == pytest.approx(sorted(r.score for r in found))
+    # A model of a sample of each class finds them too.
+    sampled = _scores(table, toxicity.fit(table, table, texts_per_class=40))
+    assert all((r.score >= 0.5) == bool(r.toxic) for r in sampled)
+
+
+def test_word_models_match_their_formula(spark):
+    """Kneser-Ney probabilities, written out with dictionaries, on ten labelled texts and two others."""
+    labelled = [("a b c", 0), ("a b d", 0), ("a b c a b", 0), ("b c", 0), ("d a b", 0),
+                ("a x b", 1), ("a x c", 1), ("x b a x", 1), ("d x", 1), ("b x b", 1)]
+    rows = [(n, text, toxic) for n, (text, toxic) in enumerate(labelled)] + [(98, "c x", None), (99, "q x", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs, docs.where("toxic IS NOT NULL"))
+    pairs_of = lambda text: set(zip(["", *text.split()], text.split()))
+    contexts = {pair for _, text, _ in rows for pair in pairs_of(text)}
+    known = {w for w in "abcdx" if sum(w in t.split() for t, _ in labelled) > 1}
+    contexts = {pair for pair in contexts if pair[1] in known}
+
+    def probability(before, word, toxic):
+        texts = [t for t, c in labelled if c == toxic]
+        pairs = Counter(p for t in texts for p in pairs_of(t))
+        words = Counter(w for t in texts for w in set(t.split()))
+        freed = len(words) / words.total()
+        shared = sum(p[1] == word for p in contexts) / len(contexts)
+        after = Counter({p: n for p, n in pairs.items() if p[0] == before})
+        alone = max(words[word] - 1, 0) / words.total() + freed * shared
+        context = after.total() + toxicity.PRIOR
+        return max(pairs[before, word] - 1, 0) / context + (len(after) + toxicity.PRIOR) / context * alone
+
+    for text in ("a x b", "a b c d", "x x a"):
+        before, word, _ = toxicity.word_pairs([text])
+        got = model.models.probabilities(before, word)
+        want = [[probability(b, w, c) for c in (0, 1)] for b, w in zip(["", *text.split()], text.split())]
+        assert got.tolist() == [pytest.approx(row, rel=1e-9) for row in want]
+
+
+def test_sketches_never_rule_out_a_link():
+    import numpy as np
+
+    rng = np.random.default_rng(3)
+    for size in (1, 5, 40, 300, 3000):
+        base = rng.integers(1, 1 << 63, size, dtype=np.uint64)
+        for changed in range(0, size // 4 + 1, max(1, size // 20)):
+            other = np.concatenate([base[changed:], rng.integers(1, 1 << 63, changed // 2, dtype=np.uint64)])
+            a, b = np.unique(base), np.unique(other)
+            possible = similarity.may_link(*(np.array([len(s)]) for s in (a, b)), [similarity.sketch(a)], [similarity.sketch(b)], 80)
+            assert possible[0] or not similarity.alike(a, b, 80)
+    far = [np.unique(rng.integers(1, 1 << 63, 300, dtype=np.uint64)) for _ in range(2)]
+    assert not similarity.may_link(np.array([300]), np.array([300]), [similarity.sketch(far[0])], [similarity.sketch(far[1])], 80)[0]
 
 
 def test_jobs_run_on_the_smallest_tables(spark, small_root):
