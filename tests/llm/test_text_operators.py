@@ -185,7 +185,8 @@ def _components(rows):
 @pytest.mark.parametrize("single_pairs", [500_000, 0])
 def test_near_copies(docs, empty, monkeypatch, single_pairs):
     monkeypatch.setattr(similarity, "SINGLE_PAIRS", single_pairs)
-    monkeypatch.setattr(similarity, "PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(similarity, "PAIRS_PER_MEETING", 0)
+    monkeypatch.setattr(similarity, "BLOCK_SKETCHES", 5)
     monkeypatch.setattr(similarity, "BLOCK_SETS", 4)
     words = [f"t{n}" for n in range(120)]
     chain = [(200 + k, " ".join(words[:100][:k * 3] + [f"e{k}"] + words[k * 3 + 1 : 100])) for k in range(12)]
