@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -258,6 +259,27 @@ def test_article_in_a_wrapper_named_after_furniture():
     assert html.main_text(f"<body>{comment}<aside>{article}</aside>", tree) == ""
 
 
+@pytest.mark.parametrize("ending", [
+    "<footer><a href='/a'>About us</a></footer>",
+    "<nav><ul><li><a href='/a'>Home</a><li><a href='/b'>News</a></ul></nav>",
+    "<h3><a href='/m'>Read more</a></h3><ul><li><a href='/a'>One more story</a></li><li><a href='/b'>Another story</a></li></ul>",
+])
+@pytest.mark.parametrize("last", ["The end came soon after.", "The last words of this page are worth reading too. " * 7])
+def test_pages_without_an_article_element_keep_their_last_paragraph(ending, last):
+    tree = html.fit_tree(html.labelled_rows())
+    first = "This page has no article element but a good many words. " * 5
+    page = f"<body><nav><a href='/'>Home</a></nav><p>{first}</p><p>{last}</p>{ending}</body>"
+    assert html.main_text(page, tree) == f"{first.strip()} {last.strip()}"
+
+
+@pytest.mark.parametrize("piece", ["<p ", "<script ", "</div ", "<! ", "<a title='", '<a b="c" ', "<"])
+def test_markup_that_is_never_closed_takes_linear_time(piece):
+    start = time.perf_counter()
+    html.text_blocks("<p>Text</p>" + piece * 100_000)
+    assert time.perf_counter() - start < 5
+
+
+
 def test_url_rules_and_links(spark):
     link = '<a class="x" href="https://{}/p">x</a>'
     rows = [

@@ -71,6 +71,13 @@ LABELLED_BLOCKS = """
 9 0.0 0 0.0 12 0.0 0 0 1
 5 0.0 14 0.0 0 0.0 0 0 1
 11 0.0 2 1.0 75 0.0 0 0 1
+45 0.0 60 0.0 3 1.0 0 0 1
+78 0.0 52 0.0 2 1.0 0 0 1
+24 0.0 35 0.0 12 1.0 0 0 1
+8 0.0 45 0.0 6 1.0 0 0 1
+6 0.0 18 0.0 1 1.0 0 0 1
+60 0.1 0 0.0 3 1.0 0 0 1
+52 0.0 2 1.0 3 1.0 0 0 1
 130 0.2 1 1.0 2 1.0 0 0 1
 3 1.0 2 1.0 4 1.0 0 0 0
 5 0.8 3 1.0 2 1.0 0 0 0
@@ -84,11 +91,14 @@ LABELLED_BLOCKS = """
 3 0.0 2 1.0 3 1.0 0 0 0
 """
 
+# What stands in a tag before its end. Another tag's start ends it, and no character is tried
+# twice, so markup that is never closed takes no more time than other text.
+_ATTRS = r"""(?:"[^"]*"|'[^']*'|[^'"<>]|<(?![a-z/!?]))*+"""
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|title|iframe|object)\b(?:\"[^\"]*\"|'[^']*'|[^'\">])*>.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*)(?P<attrs>(?:\"[^\"]*\"|'[^']*'|[^'\">])*)>"
-    r"|<[!?][^>]*>",
+    rf"|<(?P<raw>script|style|noscript|template|textarea|select|svg|title|iframe|object)\b{_ATTRS}>.*?(?:</(?P=raw)\s*>|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attrs>{_ATTRS})(?:>|(?=<))"
+    r"|<[!?][^>]*+(?:>|\Z)",
     re.I | re.S,
 )
 
