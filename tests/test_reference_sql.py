@@ -20,6 +20,8 @@ MODULES = [
     "txsieve.plans.streams",
     "txsieve.plans.history",
     "txsieve.plans.tracing",
+    "txsieve.plans.deliveries",
+    "txsieve.plans.scoring",
 ]
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from txsieve.functions.rules import active_rules
 from txsieve.operators import reports, validate
@@ -101,3 +102,35 @@ LATE_ARRIVAL_BY_LOAD_SQL = """SELECT _bronze_insert_ts AS load_ts, CAST(count(*)
   CAST(count_if(coalesce(lag > 7, false)) AS BIGINT) AS late_rows, CAST(max(lag) AS INTEGER) AS max_lag
 FROM (SELECT *, CAST(timezone('UTC', _bronze_insert_ts) AS DATE) - transaction_date AS lag FROM bronze_txn)
 GROUP BY 1"""
+
+
+def customer_cohort_retention(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How many of each month's new customers buy in later months, and what they spend.
+
+    Sales are summed per customer and month first, so the search for a customer's first
+    month sees at most one row a month, however much an account buys.
+    """
+    sales = _silver(spark, root, as_of).where("customer_id IS NOT NULL AND transaction_date IS NOT NULL")
+    monthly = sales.groupBy("customer_id", F.trunc("transaction_date", "month").alias("_month")).agg(
+        F.sum("transaction_amount").alias("_amount")
+    )
+    cohort = F.min("_month").over(Window.partitionBy("customer_id"))
+    months = (F.year("_month") - F.year("cohort_month")) * 12 + F.month("_month") - F.month("cohort_month")
+    active = monthly.withColumn("cohort_month", cohort).groupBy("cohort_month", months.cast("int").alias("months_since")).agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_amount").cast(reports.MONEY_SUM).alias("revenue")
+    )
+    first = F.max(F.when(F.col("months_since") == 0, F.col("active_customers")))
+    return active.select(
+        "cohort_month", "months_since", first.over(Window.partitionBy("cohort_month")).alias("cohort_customers"),
+        "active_customers", "revenue",
+    )
+
+
+CUSTOMER_COHORT_RETENTION_SQL = _SILVER_SQL + """, sales AS (
+  SELECT *, min(date_trunc('month', transaction_date)) OVER (PARTITION BY customer_id) AS cohort
+  FROM silver WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), cohorts AS (SELECT cohort, count(DISTINCT customer_id) AS n FROM sales GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, date_trunc('month', transaction_date)) AS INTEGER) AS months_since,
+  CAST(any_value(n) AS BIGINT) AS cohort_customers, CAST(count(DISTINCT customer_id) AS BIGINT) AS active_customers,
+  CAST(sum(transaction_amount) AS DECIMAL(20,2)) AS revenue
+FROM sales JOIN cohorts USING (cohort) GROUP BY 1, 2"""

@@ -50,11 +50,13 @@ def _unquote(field: Column) -> Column:
     return F.when(F.length(inner) == 0, F.lit(None).cast("string")).otherwise(inner)
 
 
-def parse_records(lines: DataFrame, line: str = "line") -> DataFrame:
+def parse_records(lines: DataFrame, line: str = "line", cause: str | None = None) -> DataFrame:
     """Add the eight typed transaction fields and ``_malformed`` to each record line.
 
     ``_malformed`` is true or false, never NULL. Typed values of a malformed
-    record are meaningless and must not be used.
+    record are meaningless and must not be used. A column named by ``cause`` tells the
+    first thing wrong with a record: 'line_break', 'field_count' (also when its quotes
+    leave no fields to count), 'amount', 'date' or 'rating'; it is NULL for a sound one.
     """
     raw = F.col(line)
     well_formed = raw.rlike(_WELL_FORMED) & ~raw.contains("\n") & ~raw.contains("\r")
@@ -82,6 +84,13 @@ def parse_records(lines: DataFrame, line: str = "line") -> DataFrame:
         F.get(t, 6).alias("customer_review"),
         rating.alias("star_rating"),
     ]
+    if cause is not None:
+        first_fault = (
+            F.when(raw.contains("\n") | raw.contains("\r"), "line_break")
+            .when(t.isNull() | (F.size(t) != len(TRANSACTION_COLUMNS)), "field_count")
+            .when(bad_amount, "amount").when(bad_date, "date").when(bad_rating, "rating")
+        )
+        typed.append(first_fault.alias(cause))
     return staged.select(*lines.columns, *typed, malformed.alias("_malformed"))
 
 
