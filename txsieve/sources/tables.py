@@ -164,12 +164,16 @@ def append_once(df: DataFrame, path: str, batch: str) -> bool:
 
 def overwrite(df: DataFrame, path: str) -> None:
     """Replace the rows and schema of a table, keeping the old one until the new is complete."""
-    spark = df.sparkSession
-    recover(spark, path)
-    run_id = uuid.uuid4().hex[:12]
-    staging = f"{path}.__staging-{run_id}"
+    staging = f"{path}.__staging-{uuid.uuid4().hex[:12]}"
+    recover(df.sparkSession, path)
     df.write.mode("errorifexists").parquet(staging)
-    previous = f"{path}{_PREVIOUS}-{run_id}"
+    _swap_in(df.sparkSession, staging, path)
+
+
+def _swap_in(spark: SparkSession, staging: str, path: str) -> None:
+    """Put a completely written folder in a table's place."""
+    recover(spark, path)
+    previous = f"{path}{_PREVIOUS}-{uuid.uuid4().hex[:12]}"
     had_table = exists(spark, path)
     if had_table:
         _rename(spark, path, previous)
@@ -178,6 +182,36 @@ def overwrite(df: DataFrame, path: str) -> None:
         _delete(spark, previous)
 
 
+_DECIDED = "_decided-"
+
+
+def overwrite_together(changed: dict[str, DataFrame], root: str) -> None:
+    """Replace several tables under ``root``, given by name, all or none.
+
+    All new tables are written to one folder first, and one rename of it decides that
+    they replace the old ones. A run stopped before that has changed nothing; one stopped
+    after it is completed by ``finish_overwrites``.
+    """
+    if not changed:
+        return
+    spark = next(iter(changed.values())).sparkSession
+    run_id = uuid.uuid4().hex[:12]
+    staging, decided = f"{root}/_staging-{run_id}", f"{root}/{_DECIDED}{run_id}"
+    for name, df in changed.items():
+        df.write.mode("errorifexists").parquet(f"{staging}/{name}")
+    _rename(spark, staging, decided)
+    finish_overwrites(spark, root)
+    _delete(spark, decided)
+
+
+def finish_overwrites(spark: SparkSession, root: str) -> None:
+    """Swap in the tables that a stopped ``overwrite_together`` had decided on but not yet replaced."""
+    fs, _ = filesystem(spark, root)
+    for folder in fs.globStatus(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{_DECIDED}*")) or []:
+        for table in fs.listStatus(folder.getPath()):
+            _swap_in(spark, table.getPath().toString(), f"{root}/{table.getPath().getName()}")
+
+
 def _plain(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
