@@ -158,6 +158,14 @@ def test_fingerprints_of_edited_texts(docs, empty):
     assert fingerprints.compare_edits(empty).count() == 0
 
 
+def test_long_runs_of_common_words_are_fingerprinted(spark):
+    texts = ["old the house " + "the " * n + "garden" for n in (1, 50_000)] + ["old the house " + "the " * 50_000]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(fingerprints.signatures(F.col("text")).alias("s"))
+    one, many, last = (r.s for r in rows.collect())
+    # A last common word without a word after it is the second word of its phrase.
+    assert one == many != last and len(last) == 1
+
+
 def test_spacing_and_commas_leave_fingerprints_alike(spark):
     text = "the cat sat on the old mat and the dog, of the house, ran to the small river that the men saw"
     forms = [text, text.replace(" ", "  "), text.replace(" ", "\n"), text.replace(",", "")]

@@ -37,13 +37,15 @@ _LETTER = r"[^\x00-\x60\x7B-\x7F]"
 def _chains(spots: list[str]) -> str:
     """A pattern whose group 1 is the two content words after a spot.
 
-    The first letter of the spots is tested once for all that share it.
+    The first letter of the spots is tested once for all that share it. A run of spots is
+    taken without a way back (``*+``), or each spot of it would take room on the task's stack;
+    a last spot that no word follows counts as a word itself.
     """
     tails: dict[str, list[str]] = {}
     for word in sorted(set(spots)):
         tails.setdefault(word[0], []).append(word[1:])
     spot = "(?:" + "|".join(f"{first}(?:{'|'.join(rest)})" for first, rest in tails.items()) + ")"
-    chain = f"{_LETTER}+{_GAP}+(?:{spot}{_GAP}+)*{_LETTER}+"
+    chain = f"{_LETTER}+{_GAP}+(?:{spot}{_GAP}+(?={_LETTER}))*+{_LETTER}+"
     return f"{_GAP}{spot}(?={_GAP}+(?!{spot}{_GAP})({chain}))"
 
 
