@@ -9,9 +9,13 @@ import hashlib
 import os
 import re
 import time
+import tracemalloc
 import zlib
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -310,6 +314,19 @@ def _scores(texts, model):
     return texts.select("*", toxicity.toxicity(texts.sparkSession, model).alias("score")).collect()
 
 
+def test_a_batch_of_texts_is_encoded_without_holding_all_as_strings(spark):
+    encode = tokenizer.Codec(spark).encode.func
+    texts = pa.array([" " * 100_000 + "end"] * 200)
+    encode(texts[:1])
+    tracemalloc.start()
+    try:
+        ids = encode(texts)
+        assert tracemalloc.get_traced_memory()[1] < 3_000_000
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == 200 and len(set(map(tuple, ids.to_pylist()))) == 1
+
+
 def test_toxicity_held_out(spark):
     bad = ["gnarfoo", "blechbar", "zorkbaz"]
     rows = []

@@ -29,6 +29,7 @@ from collections.abc import Iterable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,9 +201,10 @@ class Codec:
     def __init__(self, spark: SparkSession, path: str | None = None):
         shared = spark.sparkContext.broadcast(WordTokenizer(path or tokenizer_file()))
 
-        @F.pandas_udf(ArrayType(IntegerType()))
-        def encode(texts: pd.Series) -> pd.Series:
-            return texts.map(shared.value.encode)
+        @F.arrow_udf(ArrayType(IntegerType()))
+        def encode(texts: pa.Array) -> pa.Array:
+            # Texts become Python strings one at a time: those of a whole batch take several times its size.
+            return pa.array((shared.value.encode(text.as_py()) for text in texts), pa.list_(pa.int32()))
 
         @F.pandas_udf("string")
         def decode(ids: pd.Series) -> pd.Series:
