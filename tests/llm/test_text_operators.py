@@ -327,6 +327,24 @@ def test_a_batch_of_texts_is_encoded_without_holding_all_as_strings(spark):
     assert len(ids) == 200 and len(set(map(tuple, ids.to_pylist()))) == 1
 
 
+def test_promising_pairs_are_found_in_little_memory():
+    rng = np.random.default_rng(1)
+    sets = [similarity._distinct(rng.integers(0, 1 << 63, 40).astype(np.uint64)) for _ in range(1000)]
+    sets += [np.concatenate((s[:-1], [np.uint64(n)])) for n, s in enumerate(sets)]
+    rows = pd.DataFrame({"set": range(2000), "component": range(2000), "n_shingles": list(map(len, sets)), "sketch": list(map(similarity.sketch, sets))})
+    rows = rows.assign(own=0, first=0, second=0)
+    tracemalloc.start()
+    try:
+        pairs = similarity._promising_in_meeting(rows, 85)
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+    assert set(zip(pairs["a"], pairs["b"])) >= {(n, n + 1000) for n in range(1000)}
+    possible = lambda a, b: similarity.may_link(*(rows["n_shingles"].to_numpy()[k] for k in (a, b)), *(rows["sketch"].iloc[k] for k in (a, b)), 85)
+    a, b = np.triu_indices(300, 1)
+    assert set(zip(a[possible(a, b)], b[possible(a, b)])) == {(x, y) for x, y in zip(pairs["a"], pairs["b"]) if y < 300}
+
+
 def test_toxicity_held_out(spark):
     bad = ["gnarfoo", "blechbar", "zorkbaz"]
     rows = []
