@@ -20,7 +20,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from txsieve.llm import fingerprints, html, licenses, mixing, quality, sharding, similarity, tokenizer, toxicity, urls
+from txsieve.llm import common, fingerprints, html, licenses, mixing, quality, sharding, similarity, tokenizer, toxicity, urls
 
 BASE = " ".join(f"word{n}" for n in range(60))
 TEXTS = [
@@ -345,6 +345,17 @@ def test_promising_pairs_are_found_in_little_memory():
     assert set(zip(a[possible(a, b)], b[possible(a, b)])) == {(x, y) for x, y in zip(pairs["a"], pairs["b"]) if y < 300}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    files = lambda: {str(f) for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f}
+    before = files()
+    counts = common.stored(spark.range(1000).groupBy((F.col("id") % 7).alias("k")).count(), "shuffled")
+    deadline = time.time() + 10
+    while files() - before and time.time() < deadline:
+        time.sleep(0.2)
+    assert not files() - before and {r.k: r["count"] for r in counts.collect()}[0] == 143
+
+
 def test_toxicity_held_out(spark):
     bad = ["gnarfoo", "blechbar", "zorkbaz"]
     rows = []
