@@ -30,8 +30,8 @@ def scorer_agreement(spark: SparkSession, root: str) -> DataFrame:
 SCORER_AGREEMENT_SQL = f"""WITH export AS (SELECT * RENAME (customer_review_sentiment AS hosted) FROM scored_txn),
 {scored_sql('export')}
 SELECT lower(trim(hosted, ' ')) AS hosted_label, customer_review_sentiment AS local_label, CAST(count(*) AS BIGINT) AS row_count,
-  CAST(count_if(hosted = 'negative' AND star_rating = 5) AS BIGINT) AS hosted_violations,
-  CAST(count_if(customer_review_sentiment = 'negative' AND star_rating = 5) AS BIGINT) AS local_violations
+  CAST(count(*) FILTER (hosted = 'negative' AND star_rating = 5) AS BIGINT) AS hosted_violations,
+  CAST(count(*) FILTER (customer_review_sentiment = 'negative' AND star_rating = 5) AS BIGINT) AS local_violations
 FROM scored GROUP BY ALL"""
 
 
