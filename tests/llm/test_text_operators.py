@@ -419,6 +419,15 @@ def test_word_models_match_their_formula(spark):
         assert got.tolist() == [pytest.approx(row, rel=1e-9) for row in want]
 
 
+def test_word_models_count_frequent_words_exactly(spark):
+    """A word after 60 different ones, in all of 60 made-up texts, has exactly half of all different pairs."""
+    name = lambda n: "abcdefgh"[n // 8] + "stuvwxyz"[n % 8]
+    rows = [(n, f"{name(n)} common {name(n % 30)}", n % 2) for n in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int").repartition(3)
+    found = toxicity.fit(docs, docs).models.probabilities(*toxicity.word_pairs(["common"])[:2])
+    assert found.tolist() == [pytest.approx([29 / 75 + 31 / 75 / 2] * 2, rel=1e-4)]
+
+
 def test_sketches_never_rule_out_a_link():
     import numpy as np
 

@@ -10,10 +10,12 @@ with a small weight, into the ordinary one. The score compares the log-likelihoo
 text under both models per word, turned into a probability by a logistic curve. For
 fitting that, each half of the labelled texts is scored by models of the other half.
 
-Both classes are learnt from at most about ``texts_per_class`` labelled texts each, picked
-by a hash of their id. That bounds the models, which every task holds in memory, so texts
-are scored where they are read, without a shuffle. The shared frequencies come from every
-document: exactly for rare words, and for others from an even part of all pairs. Words are counted whole, once per text; they go by 64-bit hashes.
+Every labelled text is learnt from, and the shared frequencies come from every pair of words
+of every document. One pass counts the distinct pairs of words of all texts. What comes back
+from it are the words and pairs that two texts of a class have; each task holds them, so texts
+are scored where they are read, without a shuffle. The model grows with these pairs, more
+slowly than the labelled texts do. Words are counted whole, once per text; they go by 64-bit
+hashes, and by half of one where they stand before another word.
 
 Null and wordless texts score the share of toxic texts among the labelled. Labels without
 an id are unused, and of contradicting ones for an id the toxic one counts. With one class
@@ -24,31 +26,39 @@ Columns other than the id and the text play no part.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txsieve.llm.common import stored, table
 
-TEXTS_PER_CLASS = 5_000
 # Backoff words added to those seen after a word, so that rare contexts count for little.
 PRIOR = 1_000_000
 # The share of the toxic model in the model of toxic texts.
 TOXIC_WEIGHT = 0.002
 
-# Words in more of the sampled texts than this have their contexts counted in one of 16 parts of all pairs.
-RARE_TEXTS = 20
-_PART_BITS = 4
+# Up to so many labels go to every task, so that the texts needn't be moved to meet them.
+BROADCAST_LABELS = 5_000_000
+# Words are dealt into this many groups by the first bits of their hash; a group is counted at once.
+_GROUP_BITS = 10
 # Texts that a task takes apart at a time.
 _AT_ONCE = 1_000
+# Texts whose pairs a task counts at a time, and how many times that many it adds up before the counts leave it.
+_COUNTED_AT_ONCE = 500
+_ADDED_UP = 6
 
 # Stands for the start of a text.
 _START = 0
+# In place of a word before: the texts with a word, and the distinct pairs that it begins in them.
+_ALONE, _BEGINS = -(1 << 31), -(1 << 31) + 1
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -56,7 +66,7 @@ class _Hashes(dict):
     """Hash of each word, kept for words that come again."""
 
     def __missing__(self, word: str) -> int:
-        if len(self) > 500_000:
+        if len(self) > 250_000:
             self.clear()
         found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
         return found
@@ -80,13 +90,18 @@ def _slices(batch):
     return (batch[start:start + _AT_ONCE] for start in range(0, len(batch), _AT_ONCE))
 
 
+def _half(word: np.ndarray) -> np.ndarray:
+    """Half of the hash of a word that stands before another: enough to tell the words before one word apart."""
+    return np.maximum(word.astype(np.int32), _BEGINS + 1)
+
+
 def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    """One number for a pair of hashes, which tells its order."""
-    return before * np.int64(6_364_136_223_846_793_005) + word
+    """One number for half a hash and a hash, which tells their order."""
+    return before.astype(np.int64) * np.int64(6_364_136_223_846_793_005) + word
 
 
 class Table(NamedTuple):
-    """Two values, for ordinary and toxic texts, by sorted keys."""
+    """Values for ordinary and toxic texts by sorted keys."""
 
     keys: np.ndarray
     values: np.ndarray
@@ -96,7 +111,7 @@ class Table(NamedTuple):
         order = np.argsort(keys)
         return Table(keys[order], values[order])
 
-    def get(self, keys: np.ndarray, default: tuple[float, float]) -> np.ndarray:
+    def get(self, keys: np.ndarray, default: tuple[float, ...]) -> np.ndarray:
         if not len(self.keys):
             return np.tile(default, (len(keys), 1))
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
@@ -107,15 +122,19 @@ class WordModels(NamedTuple):
     """Both models. They hold what differs from unseen words, contexts and pairs."""
 
     words: Table
+    # By half a hash: the weight of the pairs that a word begins, for both models, and what is left for backoff.
     contexts: Table
+    # In how many texts a pair is, less one.
     pairs: Table
     # What words that aren't in the table have of each model's freed share.
     freed: tuple[float, float]
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Both models' probability of each word after the one before it, up to a common factor for unseen words."""
-        backoff = self.contexts.get(before, (1.0, 1.0)) * self.words.get(word, self.freed)
-        return self.pairs.get(_pair_key(before, word), (0.0, 0.0)) + backoff
+        before = _half(before)
+        context = self.contexts.get(before, (0.0, 0.0, 1.0, 1.0))
+        seen = self.pairs.get(_pair_key(before, word), (0, 0))
+        return seen * context[:, :2] + context[:, 2:] * self.words.get(word, self.freed)
 
     def mean_ratios(self, texts: Iterable[str | None]) -> np.ndarray:
         """Per text, its mean log ratio of both likelihoods; NaN without words. Few words count less."""
@@ -129,35 +148,46 @@ class WordModels(NamedTuple):
 
 
 class Counts(NamedTuple):
-    """Numbers of texts of each class: with a pair of words or a word, and summed up over what follows a word.
+    """Numbers of texts, in columns for each half and class: ordinary and toxic of the first half, then of the second.
 
     Pairs and words of a single text are left out. They tell nothing, but take part in the sums.
     """
 
-    pairs: pd.DataFrame  # before, word, n0, n1
-    words: pd.DataFrame  # word, n0, n1
-    after: pd.DataFrame  # before, all0, all1, kinds0, kinds1
-    total: pd.Series  # all0, all1, kinds0, kinds1 over all words
-
-
-def _split(sums, of: str) -> np.ndarray:
-    return np.stack([np.asarray(sums[f"{of}{c}"], float) for c in (0, 1)], axis=-1)
-
-
-def word_models(counts: Counts, shared: pd.Series) -> WordModels:
-    """Models from the counts. ``shared`` has, by word, the share of all documents' distinct pairs that end in it."""
-    total = np.maximum(_split(counts.total, "all"), 1)
-    freed = np.where(_split(counts.total, "all") > 0, _split(counts.total, "kinds") / total, 1.0)
-    common = shared.reindex(counts.words["word"]).fillna(0.0).to_numpy()[:, None]
-    words = Table.of(counts.words["word"].to_numpy(), np.maximum(_split(counts.words, "n") - 1, 0) / total + freed * common)
-
-    contexts = Table.of(
-        counts.after["before"].to_numpy(), (_split(counts.after, "kinds") + PRIOR) / (_split(counts.after, "all") + PRIOR)
-    )
-    every = counts.pairs[["before"]].merge(counts.after, "left", "before")
-    keys = _pair_key(counts.pairs["before"].to_numpy(), counts.pairs["word"].to_numpy())
-    pairs = Table.of(keys, np.maximum(_split(counts.pairs, "n") - 1, 0) / (_split(every, "all") + PRIOR))
-    return WordModels(words, contexts, pairs, tuple(freed))
+    words: np.ndarray
+    texts: np.ndarray  # with the word
+    begun: np.ndarray  # summed up over the distinct pairs that the word begins
+    contexts: np.ndarray  # different words before the word, in all documents
+    pairs: Table
+    before: np.ndarray  # half a hash, for each of the pairs
+    total: np.ndarray  # texts, summed up over all words
+    kinds: dict[tuple[int, ...], np.ndarray]  # different words of each class, by halves
+
+
+def _in_classes(parts: np.ndarray, halves: tuple[int, ...]) -> np.ndarray:
+    """The two columns of the classes, from those of each half and class."""
+    return sum(parts[..., 2 * h:2 * h + 2] for h in halves)
+
+
+def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
+    """Models of the texts in ``halves``."""
+    total = _in_classes(counts.total, halves)
+    freed = np.where(total > 0, counts.kinds[halves] / np.maximum(total, 1), 1.0)
+    known = counts.words != _START
+    common = (counts.contexts[known] / max(counts.contexts[known].sum(), 1))[:, None]
+    alone = np.maximum(_in_classes(counts.texts[known], halves) - 1, 0) / np.maximum(total, 1)
+    words = Table.of(counts.words[known], alone + freed * common)
+
+    repeats = np.maximum(_in_classes(counts.pairs.values, halves) - 1, 0)
+    contexts, of_pair = np.unique(counts.before, return_inverse=True)
+    freed_after = np.stack([np.bincount(of_pair, repeats[:, c], len(contexts)) for c in (0, 1)], axis=1)
+    begun = np.zeros((len(contexts), 2))
+    if len(contexts):
+        names = _half(counts.words)
+        at = np.minimum(np.searchsorted(contexts, names), len(contexts) - 1)
+        found = contexts[at] == names
+        np.add.at(begun, at[found], _in_classes(counts.begun[found], halves))
+    weights = np.concatenate([1 / (begun + PRIOR), (begun - freed_after + PRIOR) / (begun + PRIOR)], axis=1)
+    return WordModels(words, Table(contexts, weights), Table(counts.pairs.keys, repeats), tuple(freed))
 
 
 class ToxicityModel(NamedTuple):
@@ -190,130 +220,153 @@ def _logistic(x: np.ndarray, y: np.ndarray, n: np.ndarray, steps: int = 50) -> t
     return float(weights[0] / scale), float(weights[1])
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, texts_per_class: int) -> tuple[DataFrame, dict[int, int]]:
-    """(text, toxic, half) of the labelled texts to learn from, and how many are labelled per class.
+def labelled_texts(docs: DataFrame, labels: DataFrame, texts_per_class: int | None) -> tuple[DataFrame, dict[int, int]]:
+    """(text, toxic, half) of all ``docs``, and how many ids are labelled per class. Texts not learnt from have no ``toxic``.
 
     Copies of a text are in the same half, or it would be scored by what it taught.
     """
     labels = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     labels = stored(labels, "toxicity-labels")
     counts = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    picked = F.lit(False)
-    for toxic, count in counts.items():
-        share = min(1.0, texts_per_class / count)
-        chosen = F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(1 << 30)) < int(share * (1 << 30))
-        picked = picked | ((F.col("toxic") == toxic) & chosen)
+    if texts_per_class is not None:
+        share = F.coalesce(*[F.when(F.col("toxic") == c, min(1.0, texts_per_class / n)) for c, n in counts.items()], F.lit(0.0))
+        labels = labels.where(F.pmod(F.xxhash64("doc_id", F.lit("pick")), F.lit(1 << 30)) < share * (1 << 30))
+    if sum(counts.values()) <= BROADCAST_LABELS:
+        labels = F.broadcast(labels)
     half = F.pmod(F.xxhash64(F.coalesce("text", F.lit("")), F.lit("half")), F.lit(2)).cast("int")
-    # Stored first, the picked labels are known to be few, and texts needn't be moved to meet them.
-    few = stored(labels.where(picked), "toxicity-picked")
-    texts = docs.select("doc_id", "text").join(F.broadcast(few), "doc_id").select("text", "toxic", half.alias("half"))
-    return stored(texts, "toxicity-texts"), counts
-
-
-def _class_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many texts of each half and class have a pair, or, if ``single``, a word; summed per batch."""
-    for batch in (some for batch in batches for some in _slices(batch)):
-        before, word, text = word_pairs(batch["text"])
-        part = (2 * batch["half"] + batch["toxic"]).to_numpy()
-        pairs = pd.DataFrame({"text": text, "before": before, "word": word}).drop_duplicates()
-        words = pairs[["text", "word"]].drop_duplicates()
-        for rows, single in ((pairs, False), (words.assign(before=_START), True)):
-            yield rows.assign(part=part[rows["text"]], single=single).drop(columns="text").value_counts().reset_index(name="n")
+    return docs.select("doc_id", "text").join(labels, "doc_id", "left").select("text", "toxic", half.alias("half")), counts
+
+
+def _summed(word: np.ndarray, before: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs in order, with the sum of their ``n``."""
+    order = np.lexsort((before, word))
+    word, before = word[order], before[order]
+    first = np.flatnonzero(np.concatenate(([True], (word[1:] != word[:-1]) | (before[1:] != before[:-1])))[:len(word)])
+    return word[first], before[first], np.add.reduceat(n[order], first, axis=0, dtype=n.dtype) if len(first) else n
+
+
+def _pairs_of_texts(texts: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Word, word before and a one in the column of the text's half and class, for what each text has."""
+    before, word, text = word_pairs(texts["text"])
+    part = (2 * texts["half"] + texts["toxic"]).to_numpy(float)
+    one = (part[:, None] == np.arange(4)).astype(np.int32)
+    distinct = lambda first, second: np.unique(_pair_key(first, second) + text * np.int64(0x9E3779B97F4A7C1), return_index=True)[1]
+    half = _half(before)
+    pairs = distinct(half, word)
+    yield word[pairs], half[pairs], one[text[pairs]]
+    yield before[pairs], np.full(len(pairs), _BEGINS, np.int32), one[text[pairs]]
+    words = distinct(np.full(len(word), _ALONE), word)
+    yield word[words], np.full(len(words), _ALONE, np.int32), one[text[words]]
+
+
+def _packed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of pairs, added up over some texts, as one row of compressed arrays for each group of words."""
+    # Texts become Python strings some at a time: those of a whole batch take several times its size.
+    slices = (batch.slice(start, _COUNTED_AT_ONCE) for batch in batches for start in range(0, len(batch), _COUNTED_AT_ONCE))
+    while found := [_summed(*map(np.concatenate, zip(*_pairs_of_texts(some.to_pandas())))) for some in islice(slices, _ADDED_UP)]:
+        columns = [np.concatenate(column) for column in zip(*found)]
+        del found
+        word, before, n = _summed(*columns)
+        del columns
+        group = word >> (64 - _GROUP_BITS)
+        starts = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
+        ends = np.append(starts[1:], len(group))
+        # Column by column, as most counts are zero.
+        packed = lambda values: pa.array([zlib.compress(values[i:j].T.tobytes(), 1) for i, j in zip(starts, ends)], pa.binary())
+        yield pa.record_batch({"group": pa.array(group[starts], pa.int64()), "word": packed(word), "before": packed(before), "n": packed(n)})
 
 
 HALVES = ((0,), (1,), (0, 1))
+_PARTS = [f"part{k}" for k in range(4)]
+_MORE = [f"more{k}" for k in range(6)]
+
+
+def _group_counts(rows: pd.DataFrame) -> pd.DataFrame:
+    """What the models need of one group of words: sums, repeated words and repeated pairs."""
+    unpacked = lambda column, of: [np.frombuffer(zlib.decompress(part), of) for part in rows[column]]
+    word, before = np.concatenate(unpacked("word", np.int64)), np.concatenate(unpacked("before", np.int32))
+    n = np.concatenate([part.reshape(4, -1).T for part in unpacked("n", np.int32)])
+    word, before, n = _summed(word, before, n.astype(np.int64))
+    repeated = (_in_classes(n, (0, 1)) > 1).any(axis=1)
+    alone, begins = before == _ALONE, before == _BEGINS
+    pairs = ~alone & ~begins
+
+    def table(what: str, words, befores, parts, more) -> pd.DataFrame:
+        more = np.pad(more, ((0, 0), (0, len(_MORE) - more.shape[1])))
+        return pd.DataFrame(np.hstack([parts, more]), columns=_PARTS + _MORE).assign(what=what, word=words, before=befores)
+
+    texts = n[alone]
+    kinds = np.concatenate([(_in_classes(texts, halves) > 0).sum(axis=0) for halves in HALVES])
+    known = word[(alone & repeated) | (begins & (word == _START))]
+    of = {}
+    for name, rows_of in (("texts", alone), ("begun", begins)):
+        of[name] = np.zeros((len(known), 4), np.int64)
+        at = np.searchsorted(word[rows_of], known)
+        there = np.isin(known, word[rows_of])
+        of[name][there] = n[rows_of][at[there]]
+    ends = word[pairs]
+    contexts = np.searchsorted(ends, known, "right") - np.searchsorted(ends, known)
+    again = pairs & repeated
+    return pd.concat([
+        table("sums", [0], 0, texts.sum(axis=0)[None], kinds[None]),
+        table("word", known, 0, of["texts"], np.column_stack([of["begun"], contexts])),
+        table("pair", word[again], before[again], n[again], np.zeros((again.sum(), 0), np.int64)),
+    ])
+
+
+def counted(texts: DataFrame) -> Counts:
+    """Count the words and pairs of all ``texts`` (text, toxic, half)."""
+    packed = texts.mapInArrow(_packed_counts, "group long, word binary, before binary, n binary")
+    numbers = ", ".join(f"{c} long" for c in _PARTS + _MORE)
+    counts = stored(packed.groupBy("group").applyInPandas(_group_counts, f"what string, word long, before int, {numbers}"), "toxicity-counts")
+
+    def collected(what: str, *columns: Column | str) -> list[np.ndarray]:
+        found = counts.where(F.col("what") == what).select(*columns).toArrow()
+        return [column.to_numpy() for column in found.columns]
+
+    sums = counts.where("what = 'sums'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _PARTS + _MORE]).first()
+    words, *of_words = collected("word", "word", *_PARTS, *_MORE[:5])
+    of_words = np.stack(of_words, axis=1)
+    word, before, *n = collected("pair", "word", "before", *[F.col(c).cast("int") for c in _PARTS])
+    keys = _pair_key(before, word)
+    order = np.argsort(keys)
+    return Counts(
+        words, of_words[:, :4], of_words[:, 4:8], of_words[:, 8], Table(keys[order], np.stack(n, axis=1)[order]), before[order],
+        np.array(sums[:4]), {halves: np.array(sums[4 + 2 * k:6 + 2 * k]) for k, halves in enumerate(HALVES)},
+    )
 
 
-def _name(of: str, toxic: int, halves: tuple[int, ...]) -> str:
-    return f"{of}{toxic}_{''.join(map(str, halves))}"
-
-
-def _collected(df: DataFrame) -> pd.DataFrame:
-    """A small table, without the copies that pandas makes on the way."""
-    return df.toArrow().to_pandas(split_blocks=True, self_destruct=True)
-
+def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int | None = None) -> ToxicityModel:
+    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1).
 
-def _counted(texts: DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
-    """Repeated pairs and words of ``texts`` with their number per half and class, and the sums over what follows a word."""
-    parts = texts.mapInPandas(_class_counts, "before long, word long, part int, single boolean, n long")
-    counts = parts.groupBy("before", "word", "single").agg(
-        *[F.sum(F.when(F.col("part") == k, F.col("n")).otherwise(0)).alias(f"part{k}") for k in range(4)]
-    )
-    in_class = lambda c, halves: sum((F.col(f"part{2 * h + c}") for h in halves), F.lit(0))
-    sums = [f(in_class(c, halves)).alias(_name(of, c, halves)) for halves in HALVES for c in (0, 1)
-            for of, f in (("all", F.sum), ("kinds", lambda n: F.sum((n > 0).cast("long"))))]
-    repeated = (in_class(0, (0, 1)) > 1) | (in_class(1, (0, 1)) > 1)
-    # As many rows and entries as the sampled texts have repeated words and pairs.
-    known = stored(counts.groupBy("before", "single").agg(
-        *sums, F.collect_list(F.when(repeated, F.struct("word", *[f"part{k}" for k in range(4)]))).alias("words")
-    ).where(F.size("words") > 0), "toxicity-counts")
-    return _collected(known.select("before", "single", F.inline("words"))), _collected(known.drop("words"))
-
-
-def _counts_of(entries: pd.DataFrame, after: pd.DataFrame, halves: tuple[int, ...]) -> Counts:
-    n = {f"n{c}": sum(entries[f"part{2 * h + c}"] for h in halves) for c in (0, 1)}
-    of_halves, single = entries[["before", "word"]].assign(**n), entries["single"]
-    sums = after[["before"]].assign(**{f"{of}{c}": after[_name(of, c, halves)] for of in ("all", "kinds") for c in (0, 1)})
-    return Counts(of_halves[~single], of_halves[single], sums[~after["single"]], sums[after["single"]].sum())
-
-
-def _shared(docs: DataFrame, words: pd.DataFrame) -> pd.Series:
-    """By word of ``words`` (word, texts): its share of the distinct pairs that end in one of them, over all ``docs``."""
-    if not len(words):
-        return pd.Series(dtype=float)
-    words = words.sort_values("word")
-    rare = words["texts"].to_numpy() <= RARE_TEXTS
-    known = docs.sparkSession.sparkContext.broadcast((words["word"].to_numpy(), rare))
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, rare = known.value
-        for batch in batches:
-            found = []
-            for texts in _slices(batch["text"]):
-                before, word, _ = word_pairs(texts)
-                at = np.minimum(np.searchsorted(names, word), len(names) - 1)
-                in_part = (_pair_key(before, word).view(np.uint64) >> np.uint64(64 - _PART_BITS)) == 0
-                kept = (names[at] == word) & (rare[at] | in_part)
-                # Half of a hash is enough to tell the words before one word apart.
-                found.append(np.unique(at[kept] << 32 | (before[kept] & 0xFFFFFFFF)))
-            both = np.unique(np.concatenate(found)) if found else np.empty(0, int)
-            yield pd.DataFrame({"word": (both >> 32).astype("int32"), "before": both.astype("int32")})
-
-    distinct = docs.select("text").mapInPandas(pairs, "word int, before int").distinct()
-    counts = _collected(distinct.groupBy("word").count())
-    at = counts["word"].to_numpy()
-    contexts = np.ones(len(words))
-    contexts[at] = counts["count"].to_numpy() * np.where(rare[at], 1, 1 << _PART_BITS)
-    return pd.Series(contexts / contexts.sum(), words["word"].to_numpy())
-
-
-def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int = TEXTS_PER_CLASS) -> ToxicityModel:
-    """Fit on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic 0/1)."""
+    All labelled texts are learnt from, unless ``texts_per_class`` asks for about so many of each class.
+    """
     texts, labelled = labelled_texts(docs, labels, texts_per_class)
-    found = {r["toxic"]: r["count"] for r in texts.groupBy("toxic").count().collect()}
+    learnt = texts.where("toxic IS NOT NULL")
+    found = {r["toxic"]: r["count"] for r in learnt.groupBy("toxic").count().collect()}
     if len(found) < 2:
         return ToxicityModel(None, 0.0, 0.0, float(max(found, default=0)))
     # Each row stands for as many labelled texts as were passed over for it.
-    weight = {c: max(1.0, labelled[c] / texts_per_class) for c in found}
+    weight = {c: max(1.0, labelled[c] / (texts_per_class or labelled[c])) for c in found}
     share = found[1] * weight[1] / sum(found[c] * weight[c] for c in found)
 
-    entries, after = _counted(texts)
-    of_words = entries[entries["single"]]
-    shared = _shared(docs, of_words[["word"]].assign(texts=of_words.filter(like="part").sum(axis=1)))
-    models = {halves: word_models(_counts_of(entries, after, halves), shared) for halves in HALVES}
-    del entries, after, of_words
-    others = texts.sparkSession.sparkContext.broadcast({0: models[1,], 1: models[0,]})
+    counts = counted(texts)
+    others = texts.sparkSession.sparkContext.broadcast({half: word_models(counts, (1 - half,)) for half in (0, 1)})
 
     def ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in (some for batch in batches for some in _slices(batch)):
             for half, rows in batch.groupby("half"):
                 yield pd.DataFrame({"toxic": rows["toxic"], "ratio": others.value[half].mean_ratios(rows["text"])})
 
-    curve = texts.mapInPandas(ratios, "toxic int, ratio double").toPandas().dropna()
+    # Rounded, the ratios are a bounded number of rows, however many texts there are.
+    curve = learnt.mapInPandas(ratios, "toxic int, ratio double").groupBy("toxic", F.round("ratio", 7).alias("ratio")).count().toPandas()
+    others.unpersist()
+    curve = curve.dropna().sort_values(["toxic", "ratio"])
     if curve["toxic"].nunique() < 2:
         return ToxicityModel(None, 0.0, 0.0, share)
-    slope, offset = _logistic(curve["ratio"].to_numpy(), curve["toxic"].to_numpy(float), curve["toxic"].map(weight).to_numpy(float))
-    return ToxicityModel(models[0, 1], slope, offset, share)
+    n = curve["count"] * curve["toxic"].map(weight)
+    slope, offset = _logistic(curve["ratio"].to_numpy(), curve["toxic"].to_numpy(float), n.to_numpy(float))
+    return ToxicityModel(word_models(counts, (0, 1)), slope, offset, share)
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
