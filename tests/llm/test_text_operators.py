@@ -428,6 +428,17 @@ def test_word_models_count_frequent_words_exactly(spark):
     assert found.tolist() == [pytest.approx([29 / 75 + 31 / 75 / 2] * 2, rel=1e-4)]
 
 
+def test_corpus_learns_toxicity_from_every_label(spark, scratch, monkeypatch):
+    """Each of 6,000 made-up texts per class has a word of its own and a common one, so all of them show in the share of new words."""
+    letters = str.maketrans("0123456789", "abcdefghij")
+    rows = [(n, f"common w{n}".translate(letters), n % 2) for n in range(12_000)]
+    docs = spark.createDataFrame(pd.DataFrame(rows, columns=["doc_id", "text", "toxic"]))
+    docs.select("doc_id", "toxic").write.parquet(os.path.join(scratch, "labels.parquet"))
+    monkeypatch.setattr(toxicity, "harmless", lambda docs, model: model)
+    model = corpus_pipeline.drop_toxic(spark, docs.select("doc_id", "text"), scratch)
+    assert model.models.freed == pytest.approx((6001 / 12_000, 6001 / 12_000), rel=1e-9)
+
+
 def test_sketches_never_rule_out_a_link():
     import numpy as np
 
