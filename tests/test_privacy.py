@@ -8,6 +8,7 @@ from decimal import Decimal
 
 import pytest
 
+from txsieve.plans import privacy
 from txsieve.plans.privacy import anonymise_inactive
 from txsieve.plans.stages import Layout, build_gold, promote
 from txsieve.schema import BRONZE_SCHEMA, SILVER_TS
@@ -80,3 +81,15 @@ def test_a_run_stopped_between_tables_is_completed_by_the_next(spark, layout, mo
     after, new_ids = _contents(spark, layout), _new_ids(spark, layout)
     for name in NAMES[:3]:
         assert after[name] == _renamed(before[name], new_ids)
+
+
+def test_tables_are_never_sorted_to_meet_many_inactive_ids(spark, layout, monkeypatch):
+    before, plans, overwrite = _contents(spark, layout), [], tables.overwrite_together
+    monkeypatch.setattr(privacy, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(tables, "overwrite_together", lambda changed, root: (
+        plans.extend(df._jdf.queryExecution().sparkPlan().toString() for df in changed.values()), overwrite(changed, root)))
+    assert anonymise_inactive(spark, layout, SINCE)
+    assert len(plans) == 3 and all("ShuffledHashJoin" in plan for plan in plans)
+    after, new_ids = _contents(spark, layout), _new_ids(spark, layout)
+    for name in NAMES[:3]:
+        assert after[name] == _renamed(before[name], new_ids)

@@ -1,13 +1,13 @@
 """Review presence and sentiment labels as Spark column expressions.
 
-The default scorer is a word list evaluated entirely inside the JVM (``split``
-and ``arrays_overlap``), so scoring stays in whole-stage code generation and
-never ships rows to Python. Any ``Column -> Column`` function can replace it,
+The default scorer looks for listed words entirely inside the JVM (``rlike``), so
+scoring stays in whole-stage code generation and never ships rows to Python. Any ``Column -> Column`` function can replace it,
 for example a trained model applied through a pandas UDF.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -30,8 +30,12 @@ def review_present(text: Column) -> Column:
     return F.coalesce(F.length(F.trim(text)) > 0, F.lit(False))
 
 
-def _word_list(words) -> Column:
-    return F.array(*[F.lit(w) for w in words])
+def _has_word(lowered: Column, words: tuple[str, ...]) -> Column:
+    """Whether one of ``words`` stands in the text between characters outside a to z."""
+    possible = [w for w in words if re.fullmatch("[a-z]+", w)]
+    if not possible:
+        return F.lit(False)
+    return F.coalesce(lowered.rlike(f"(?<![a-z])(?:{'|'.join(possible)})(?![a-z])"), F.lit(False))
 
 
 def lexicon_scorer(
@@ -39,16 +43,13 @@ def lexicon_scorer(
     negative: tuple[str, ...] = NEGATIVE_WORDS,
     positive: tuple[str, ...] = POSITIVE_WORDS,
 ) -> Column:
-    """Label text 'mixed', 'negative', 'positive' or 'neutral' by whole-word hits."""
-    words = F.split(F.lower(text), WORD_SPLIT)
-    neg = F.arrays_overlap(words, _word_list(negative))
-    pos = F.arrays_overlap(words, _word_list(positive))
-    # arrays_overlap is NULL when an array holds NULLs; split never yields NULL elements.
-    neg = F.coalesce(neg, F.lit(False))
-    pos = F.coalesce(pos, F.lit(False))
+    """Label text 'mixed', 'negative', 'positive' or 'neutral' by whole-word hits.
+
+    Each list is looked for once per text, without splitting it into words.
+    """
+    neg, pos = (_has_word(F.lower(text), words) for words in (negative, positive))
     return (
-        F.when(neg & pos, F.lit("mixed"))
-        .when(neg, F.lit("negative"))
+        F.when(neg, F.when(pos, F.lit("mixed")).otherwise(F.lit("negative")))
         .when(pos, F.lit("positive"))
         .otherwise(F.lit("neutral"))
     )

@@ -14,6 +14,8 @@ from txsieve.session import fresh_dir
 from txsieve.sources import tables
 
 ANONYMOUS = "ANON-"
+# Up to so many ids go to every task, so that the tables needn't be moved to meet them.
+BROADCAST_IDS = 1_000_000
 
 
 def inactive_customers(bronze: DataFrame, inactive_since: datetime) -> DataFrame:
@@ -29,7 +31,8 @@ def inactive_customers(bronze: DataFrame, inactive_since: datetime) -> DataFrame
 
 
 def _with_new_ids(rows: DataFrame, inactive: DataFrame, key: Column) -> DataFrame:
-    new_id = F.concat(F.lit(ANONYMOUS), F.sha2(F.concat(key, F.col("customer_id")), 256))
+    # 128 bits of the hash: no two ids meet, and the tables stay smaller.
+    new_id = F.concat(F.lit(ANONYMOUS), F.left(F.sha2(F.concat(key, F.col("customer_id")), 256), F.lit(32)))
     found = rows.join(inactive, F.col("customer_id") == F.col("inactive_id"), "left")
     replaced = found.withColumn("customer_id", F.when(F.col("inactive_id").isNotNull(), new_id).otherwise(F.col("customer_id")))
     return replaced.select(*rows.columns)
@@ -56,8 +59,11 @@ def anonymise_inactive(spark: SparkSession, layout: Layout, inactive_since: date
     inactive_customers(tables.read_table(spark, layout.bronze), inactive_since).write.parquet(folder)
     try:
         inactive = spark.read.parquet(folder)
-        if inactive.isEmpty():
+        found = inactive.count()
+        if not found:
             return False
+        # More of them are still small beside the tables, whose rows then needn't be sorted.
+        inactive = F.broadcast(inactive) if found <= BROADCAST_IDS else inactive.hint("shuffle_hash")
         key = spark.createDataFrame([(secrets.token_hex(32),)], "key string").scalar()
         names = ("bronze", "silver", "quarantine")
         changed = {name: _with_new_ids(tables.read_table(spark, layout.path(name)), inactive, key) for name in names}
