@@ -458,3 +458,35 @@ def test_jobs_run_on_the_smallest_tables(spark, small_root):
     n = spark.read.parquet(os.path.join(small_root, "documents.parquet")).count()
     for job in (toxicity.document_toxicity, quality.document_quality, sharding.document_shards):
         assert job(spark, small_root).agg(F.count("*")).first()[0] == n
+
+
+def test_many_promising_pairs_are_told_by_few():
+    one = similarity.sketch(np.arange(40, dtype=np.uint64) << np.uint64(40))
+    rows = pd.DataFrame({"set": range(1000), "component": range(1000), "n_shingles": 40, "sketch": [one] * 1000, "own": 0, "first": 0, "second": 0})
+    pairs = similarity._promising_in_meeting(rows, 85)
+    assert pairs["crowded"].all() and len(pairs) < 1000
+    assert set(pairs["a"]) | set(pairs["b"]) == set(range(1000)) and set(pairs["a"]) == {0}
+
+
+def test_chained_pairs_connect_the_same_names():
+    a, b = np.array([9, 4, 7, 1, 3]), np.array([4, 2, 9, 3, 8])
+    assert sorted(zip(*similarity._chained(a, b))) == [(1, 3), (1, 8), (2, 4), (2, 7), (2, 9)]
+
+
+def test_words_are_told_apart_as_by_letters():
+    texts = ["One two, ONE\u0301 x1y_z", None, "", "\u039f\u0394\u039f\u03a3 \u00df\u0130 \u00b2 \u4e2d\u6587", "a" * 200_000 + " one"]
+    before, word, text = toxicity.word_pairs(texts)
+    split = [(n, w) for n, t in enumerate(texts) for w in re.findall(r"[^\W\d_]+", (t or "").lower())]
+    assert text.tolist() == [n for n, _ in split]
+    names = dict(zip((w for _, w in split), word.tolist()))
+    assert word.tolist() == [names[w] for _, w in split] and len(set(names.values())) == len(names)
+    assert before.tolist() == [names[split[k - 1][1]] if k and split[k - 1][0] == n else 0 for k, (n, _) in enumerate(split)]
+
+
+def test_lookups_find_every_key_and_no_other():
+    rng = np.random.default_rng(1)
+    for of in (np.int64, np.int32):
+        keys = np.unique(rng.integers(np.iinfo(of).min, np.iinfo(of).max, 5000, of))
+        found = toxicity.Table.of(keys[::2], np.stack([keys[::2], -keys[::2]], axis=1), (1, 2)).get(keys)
+        assert (found[::2, 0] == keys[::2]).all() and (found[1::2] == (1, 2)).all()
+    assert toxicity.Table.of(np.empty(0, np.int64), np.empty((0, 2)), (1, 2)).get(np.array([0, 5])).tolist() == [[1, 2], [1, 2]]

@@ -152,7 +152,7 @@ class WordTokenizer:
     Words seen before are answered from a store of at most ``stored_words``.
     """
 
-    def __init__(self, path: str, stored_words: int = 400_000):
+    def __init__(self, path: str, stored_words: int = 150_000):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         self.special = {token["content"]: token["id"] for token in spec["added_tokens"]}

@@ -26,19 +26,20 @@ Columns other than the id and the text play no part.
 from __future__ import annotations
 
 import re
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import islice
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txsieve.llm.common import stored, table
+from txsieve.llm.common import MIX, mixed, stored, table
 
 # Backoff words added to those seen after a word, so that rare contexts count for little.
 PRIOR = 1_000_000
@@ -51,43 +52,56 @@ BROADCAST_LABELS = 5_000_000
 _GROUP_BITS = 10
 # Texts that a task takes apart at a time.
 _AT_ONCE = 1_000
-# Texts whose pairs a task counts at a time, and how many times that many it adds up before the counts leave it.
-_COUNTED_AT_ONCE = 500
-_ADDED_UP = 6
+# Texts whose pairs a task counts at a time.
+_COUNTED_AT_ONCE = 3_000
 
 # Stands for the start of a text.
 _START = 0
 # In place of a word before: the texts with a word, and the distinct pairs that it begins in them.
 _ALONE, _BEGINS = -(1 << 31), -(1 << 31) + 1
-_WORD = re.compile(r"[^\W\d_]+")
+# Characters whose words are hashed at a time.
+_HASHED_AT_ONCE = 1 << 16
 
 
-class _Hashes(dict):
-    """Hash of each word, kept for words that come again."""
-
-    def __missing__(self, word: str) -> int:
-        if len(self) > 250_000:
-            self.clear()
-        found = self[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "replace"))
-        return found
-
-
-_hashes = _Hashes()
+@cache
+def _letters() -> np.ndarray:
+    """For each code point, whether words are made of it: letters, and numbers other than digits."""
+    found = np.zeros(sys.maxunicode + 1, bool)
+    for run in re.finditer(r"[^\W\d_]+", "".join(map(chr, range(len(found))))):
+        found[run.start():run.end()] = True
+    return found
 
 
 def word_pairs(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word of the texts: the hash of the word before it, its own, and the number of its text."""
-    found = [np.fromiter(map(_hashes.__getitem__, _WORD.findall((text or "").lower())), np.uint64) for text in texts]
-    sizes = np.array([len(words) for words in found], int)
-    words = np.concatenate([*found, np.empty(0, np.uint64)]).astype(np.int64)
-    before = np.concatenate(([_START], words[:-1])) if len(words) else words
-    starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-    before[starts] = _START
-    return before, words, np.repeat(np.arange(len(sizes)), sizes)
-
+    """For every word of the texts: the hash of the word before it, its own, and the number of its text.
 
-def _slices(batch):
-    return (batch[start:start + _AT_ONCE] for start in range(0, len(batch), _AT_ONCE))
+    Words are lower-cased and hashed many at once: each letter's number times a power for its place, summed.
+    """
+    texts = [(text or "").lower() for text in texts]
+    ends = np.cumsum([len(text) + 1 for text in texts], dtype=int)
+    codes = np.frombuffer(" ".join([*texts, ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    inside = _letters()[codes]
+    first, after = np.flatnonzero(np.diff(inside, prepend=False, append=False)).reshape(-1, 2).T
+    words = np.empty(len(first), np.uint64)
+    cuts = np.unique([*np.searchsorted(first, np.arange(0, len(codes), _HASHED_AT_ONCE)), len(first)])
+    for i, j in pairwise(cuts):
+        some = slice(first[i], after[j - 1])
+        letters = codes[some][inside[some]].astype(np.uint64)
+        sizes = after[i:j] - first[i:j]
+        starts = np.cumsum(sizes) - sizes
+        powers = np.multiply.accumulate(np.full(sizes.max(), MIX))
+        place = np.arange(len(letters)) - np.repeat(starts, sizes)
+        words[i:j] = np.add.reduceat(mixed(letters) * powers[place], starts)
+    words = mixed(words).view(np.int64)
+    text = np.searchsorted(ends, first, "right")
+    before = np.concatenate(([_START], words))[:len(words)]
+    before[np.diff(text, prepend=-1) > 0] = _START
+    return before, words, text
+
+
+def _slices(batch: pa.RecordBatch | pa.Array, rows: int) -> Iterator:
+    """Parts of a batch: its texts as Python strings take several times its size."""
+    return (batch.slice(start, rows) for start in range(0, len(batch), rows))
 
 
 def _half(word: np.ndarray) -> np.ndarray:
@@ -101,21 +115,34 @@ def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
 
 
 class Table(NamedTuple):
-    """Values for ordinary and toxic texts by sorted keys."""
+    """Values for ordinary and toxic texts by sorted keys.
+
+    Keys are hashes, so their first bits tell nearly where they stand. The last row is that of all other keys.
+    """
 
     keys: np.ndarray
     values: np.ndarray
+    starts: np.ndarray  # of the keys with the same first bits
+    shift: int
 
     @staticmethod
-    def of(keys: np.ndarray, values: np.ndarray) -> Table:
+    def of(keys: np.ndarray, values: np.ndarray, others: tuple[float, float]) -> Table:
         order = np.argsort(keys)
-        return Table(keys[order], values[order])
-
-    def get(self, keys: np.ndarray, default: tuple[float, ...]) -> np.ndarray:
-        if not len(self.keys):
-            return np.tile(default, (len(keys), 1))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where((self.keys[at] == keys)[:, None], self.values[at], default)
+        last = np.array([np.iinfo(keys.dtype).max], keys.dtype)
+        keys, values = np.append(keys[order], last), np.append(values[order], np.array([others], values.dtype), axis=0)
+        bits = len(keys).bit_length()
+        shift = 8 * keys.dtype.itemsize - bits
+        starts = np.searchsorted(keys >> shift, np.arange(-(1 << bits - 1), 1 << bits - 1))
+        return Table(keys, values, starts.astype(np.int32), shift)
+
+    def get(self, keys: np.ndarray) -> np.ndarray:
+        at = self.starts[(keys >> self.shift) + len(self.starts) // 2]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        at[self.keys[at] != keys] = len(self.keys) - 1
+        return self.values.take(at, axis=0)
 
 
 class WordModels(NamedTuple):
@@ -126,15 +153,18 @@ class WordModels(NamedTuple):
     contexts: Table
     # In how many texts a pair is, less one.
     pairs: Table
-    # What words that aren't in the table have of each model's freed share.
-    freed: tuple[float, float]
+
+    @property
+    def freed(self) -> tuple[float, float]:
+        """What words that aren't in the table have of each model's freed share."""
+        return tuple(self.words.values[-1])
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Both models' probability of each word after the one before it, up to a common factor for unseen words."""
         before = _half(before)
-        context = self.contexts.get(before, (0.0, 0.0, 1.0, 1.0))
-        seen = self.pairs.get(_pair_key(before, word), (0, 0))
-        return seen * context[:, :2] + context[:, 2:] * self.words.get(word, self.freed)
+        context = self.contexts.get(before)
+        seen = self.pairs.get(_pair_key(before, word))
+        return seen * context[:, :2] + context[:, 2:] * self.words.get(word)
 
     def mean_ratios(self, texts: Iterable[str | None]) -> np.ndarray:
         """Per text, its mean log ratio of both likelihoods; NaN without words. Few words count less."""
@@ -157,8 +187,9 @@ class Counts(NamedTuple):
     texts: np.ndarray  # with the word
     begun: np.ndarray  # summed up over the distinct pairs that the word begins
     contexts: np.ndarray  # different words before the word, in all documents
-    pairs: Table
+    pairs: np.ndarray  # their keys
     before: np.ndarray  # half a hash, for each of the pairs
+    together: np.ndarray  # texts with the pair
     total: np.ndarray  # texts, summed up over all words
     kinds: dict[tuple[int, ...], np.ndarray]  # different words of each class, by halves
 
@@ -175,9 +206,10 @@ def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
     known = counts.words != _START
     common = (counts.contexts[known] / max(counts.contexts[known].sum(), 1))[:, None]
     alone = np.maximum(_in_classes(counts.texts[known], halves) - 1, 0) / np.maximum(total, 1)
-    words = Table.of(counts.words[known], alone + freed * common)
+    # Other words have all of each model's freed share, as their common factor is left out.
+    words = Table.of(counts.words[known], alone + freed * common, tuple(freed))
 
-    repeats = np.maximum(_in_classes(counts.pairs.values, halves) - 1, 0)
+    repeats = np.maximum(_in_classes(counts.together, halves) - 1, 0)
     contexts, of_pair = np.unique(counts.before, return_inverse=True)
     freed_after = np.stack([np.bincount(of_pair, repeats[:, c], len(contexts)) for c in (0, 1)], axis=1)
     begun = np.zeros((len(contexts), 2))
@@ -187,7 +219,7 @@ def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
         found = contexts[at] == names
         np.add.at(begun, at[found], _in_classes(counts.begun[found], halves))
     weights = np.concatenate([1 / (begun + PRIOR), (begun - freed_after + PRIOR) / (begun + PRIOR)], axis=1)
-    return WordModels(words, Table(contexts, weights), Table(counts.pairs.keys, repeats), tuple(freed))
+    return WordModels(words, Table.of(contexts, weights, (0.0, 0.0, 1.0, 1.0)), Table.of(counts.pairs, repeats, (0, 0)))
 
 
 class ToxicityModel(NamedTuple):
@@ -245,29 +277,43 @@ def _summed(word: np.ndarray, before: np.ndarray, n: np.ndarray) -> tuple[np.nda
     return word[first], before[first], np.add.reduceat(n[order], first, axis=0, dtype=n.dtype) if len(first) else n
 
 
-def _pairs_of_texts(texts: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Word, word before and a one in the column of the text's half and class, for what each text has."""
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    numbers.sort()
+    return numbers[np.diff(numbers, prepend=-1) > 0]
+
+
+def _counts_of_texts(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Word, word before and the numbers of texts that have them, by half and class; in order of the words."""
     before, word, text = word_pairs(texts["text"])
-    part = (2 * texts["half"] + texts["toxic"]).to_numpy(float)
-    one = (part[:, None] == np.arange(4)).astype(np.int32)
-    distinct = lambda first, second: np.unique(_pair_key(first, second) + text * np.int64(0x9E3779B97F4A7C1), return_index=True)[1]
-    half = _half(before)
-    pairs = distinct(half, word)
-    yield word[pairs], half[pairs], one[text[pairs]]
-    yield before[pairs], np.full(len(pairs), _BEGINS, np.int32), one[text[pairs]]
-    words = distinct(np.full(len(word), _ALONE), word)
-    yield word[words], np.full(len(words), _ALONE, np.int32), one[text[words]]
+    part = (2 * texts["half"] + texts["toxic"]).fillna(4).to_numpy(int)
+    names, place = np.unique(np.append(word, _START), return_inverse=True)
+    start, place = place[-1], place[:-1]
+    # Pairs and their texts as single numbers, which sort faster than rows.
+    place_before = np.where(before == _START, start, np.roll(place, 1))
+    pair, of_pair = np.divmod(_distinct((place * len(names) + place_before) * len(part) + text), len(part))
+    alone, of_word = np.divmod(_distinct(place * len(part) + text), len(part))
+
+    def numbers(things: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
+        return np.bincount(things * 5 + part[texts], minlength=5 * size).reshape(size, 5)[:, :4].astype(np.int32)
+
+    first = np.diff(pair, prepend=-1) > 0
+    ends, befores = np.divmod(pair[first], len(names))
+    begins = _distinct(befores.copy())
+    words = np.concatenate([names[ends], names[begins], names[np.arange(len(names)) != start]])
+    halves = np.concatenate([_half(names[befores]), np.full(len(begins), _BEGINS), np.full(len(names) - 1, _ALONE)]).astype(np.int32)
+    n = np.concatenate([
+        numbers(np.cumsum(first) - 1, of_pair, len(ends)),
+        numbers(pair % len(names), of_pair, len(names))[begins],
+        np.delete(numbers(alone, of_word, len(names)), start, axis=0),
+    ])
+    order = np.argsort(words, kind="stable")
+    return words[order], halves[order], n[order]
 
 
 def _packed_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of pairs, added up over some texts, as one row of compressed arrays for each group of words."""
-    # Texts become Python strings some at a time: those of a whole batch take several times its size.
-    slices = (batch.slice(start, _COUNTED_AT_ONCE) for batch in batches for start in range(0, len(batch), _COUNTED_AT_ONCE))
-    while found := [_summed(*map(np.concatenate, zip(*_pairs_of_texts(some.to_pandas())))) for some in islice(slices, _ADDED_UP)]:
-        columns = [np.concatenate(column) for column in zip(*found)]
-        del found
-        word, before, n = _summed(*columns)
-        del columns
+    """Counts of pairs of some texts at a time, as one row of compressed arrays for each group of words."""
+    for some in (some for batch in batches for some in _slices(batch, _COUNTED_AT_ONCE)):
+        word, before, n = _counts_of_texts(some.to_pandas())
         group = word >> (64 - _GROUP_BITS)
         starts = np.flatnonzero(np.diff(group, prepend=group[:1] - 1))
         ends = np.append(starts[1:], len(group))
@@ -328,10 +374,8 @@ def counted(texts: DataFrame) -> Counts:
     words, *of_words = collected("word", "word", *_PARTS, *_MORE[:5])
     of_words = np.stack(of_words, axis=1)
     word, before, *n = collected("pair", "word", "before", *[F.col(c).cast("int") for c in _PARTS])
-    keys = _pair_key(before, word)
-    order = np.argsort(keys)
     return Counts(
-        words, of_words[:, :4], of_words[:, 4:8], of_words[:, 8], Table(keys[order], np.stack(n, axis=1)[order]), before[order],
+        words, of_words[:, :4], of_words[:, 4:8], of_words[:, 8], _pair_key(before, word), before, np.stack(n, axis=1),
         np.array(sums[:4]), {halves: np.array(sums[4 + 2 * k:6 + 2 * k]) for k, halves in enumerate(HALVES)},
     )
 
@@ -353,13 +397,14 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int | None = None)
     counts = counted(texts)
     others = texts.sparkSession.sparkContext.broadcast({half: word_models(counts, (1 - half,)) for half in (0, 1)})
 
-    def ratios(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in (some for batch in batches for some in _slices(batch)):
-            for half, rows in batch.groupby("half"):
-                yield pd.DataFrame({"toxic": rows["toxic"], "ratio": others.value[half].mean_ratios(rows["text"])})
+    def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in (some for batch in batches for some in _slices(batch, _AT_ONCE)):
+            for half, rows in some.to_pandas().groupby("half"):
+                ratio = others.value[half].mean_ratios(rows["text"])
+                yield pa.record_batch({"toxic": pa.array(rows["toxic"], pa.int32()), "ratio": pa.array(ratio, from_pandas=False)})
 
     # Rounded, the ratios are a bounded number of rows, however many texts there are.
-    curve = learnt.mapInPandas(ratios, "toxic int, ratio double").groupBy("toxic", F.round("ratio", 7).alias("ratio")).count().toPandas()
+    curve = learnt.mapInArrow(ratios, "toxic int, ratio double").groupBy("toxic", F.round("ratio", 7).alias("ratio")).count().toPandas()
     others.unpersist()
     curve = curve.dropna().sort_values(["toxic", "ratio"])
     if curve["toxic"].nunique() < 2:
@@ -375,9 +420,9 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> C
         return F.lit(model.toxic_share)
     shared = spark.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(np.concatenate([shared.value.score(some) for some in _slices(texts)] or [np.empty(0)]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.empty(0), *(shared.value.score(some.to_pylist()) for some in _slices(texts, _AT_ONCE))]))
 
     return score(text)
 
