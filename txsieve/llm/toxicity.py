@@ -130,9 +130,9 @@ class Table(NamedTuple):
         order = np.argsort(keys)
         last = np.array([np.iinfo(keys.dtype).max], keys.dtype)
         keys, values = np.append(keys[order], last), np.append(values[order], np.array([others], values.dtype), axis=0)
-        bits = len(keys).bit_length()
+        bits = max(len(keys).bit_length() - 1, 1)
         shift = 8 * keys.dtype.itemsize - bits
-        starts = np.searchsorted(keys >> shift, np.arange(-(1 << bits - 1), 1 << bits - 1))
+        starts = np.searchsorted(keys >> shift, np.arange(1 << bits) - (1 << bits) // 2)
         return Table(keys, values, starts.astype(np.int32), shift)
 
     def get(self, keys: np.ndarray) -> np.ndarray:
@@ -210,7 +210,10 @@ def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
     words = Table.of(counts.words[known], alone + freed * common, tuple(freed))
 
     repeats = np.maximum(_in_classes(counts.together, halves) - 1, 0)
-    contexts, of_pair = np.unique(counts.before, return_inverse=True)
+    # Pairs that no class repeats in these halves are like unseen ones.
+    again = repeats.any(axis=1)
+    repeats = repeats[again]
+    contexts, of_pair = np.unique(counts.before[again], return_inverse=True)
     freed_after = np.stack([np.bincount(of_pair, repeats[:, c], len(contexts)) for c in (0, 1)], axis=1)
     begun = np.zeros((len(contexts), 2))
     if len(contexts):
@@ -219,7 +222,7 @@ def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
         found = contexts[at] == names
         np.add.at(begun, at[found], _in_classes(counts.begun[found], halves))
     weights = np.concatenate([1 / (begun + PRIOR), (begun - freed_after + PRIOR) / (begun + PRIOR)], axis=1)
-    return WordModels(words, Table.of(contexts, weights, (0.0, 0.0, 1.0, 1.0)), Table.of(counts.pairs, repeats, (0, 0)))
+    return WordModels(words, Table.of(contexts, weights, (0.0, 0.0, 1.0, 1.0)), Table.of(counts.pairs[again], repeats, (0, 0)))
 
 
 class ToxicityModel(NamedTuple):
