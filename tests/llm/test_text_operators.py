@@ -428,6 +428,20 @@ def test_word_models_count_frequent_words_exactly(spark):
     assert found.tolist() == [pytest.approx([29 / 75 + 31 / 75 / 2] * 2, rel=1e-4)]
 
 
+def test_word_models_pass_the_session_in_small_tables(spark, monkeypatch):
+    """Made-up texts with several hundred repeated pairs: no table has many of them, and scores stay the same."""
+    name = lambda n: "abcdefgh"[n // 8 % 8] + "stuvwxyz"[n % 8]
+    rows = [(n, " ".join(name(n * k + k * k) for k in range(1, 30)), n % 2) for n in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    whole = toxicity.fit(docs, docs)
+    monkeypatch.setattr(toxicity, "PAIRS_AT_ONCE", 100)
+    parted = toxicity.fit(docs, docs)
+    sizes = [len(table.value.keys) - 1 for table in parted.models.pairs]
+    assert len(whole.models.pairs) == 1 and sum(sizes) == len(whole.models.pairs[0].value.keys) - 1 > 400
+    assert max(sizes) < 300
+    assert sorted(_scores(docs, parted)) == sorted(_scores(docs, whole))
+
+
 def test_corpus_learns_toxicity_from_every_label(spark, scratch, monkeypatch):
     """Each of 6,000 made-up texts per class has a word of its own and a common one, so all of them show in the share of new words."""
     letters = str.maketrans("0123456789", "abcdefghij")

@@ -14,7 +14,8 @@ Every labelled text is learnt from, and the shared frequencies come from every p
 of every document. One pass counts the distinct pairs of words of all texts. What comes back
 from it are the words and pairs that two texts of a class have; each task holds them, so texts
 are scored where they are read, without a shuffle. The model grows with these pairs, more
-slowly than the labelled texts do. Words are counted whole, once per text; they go by 64-bit
+slowly than the labelled texts do. The pairs go to the tasks in tables of a bounded size, of
+which the session holds one at a time. Words are counted whole, once per text; they go by 64-bit
 hashes, and by half of one where they stand before another word.
 
 Null and wordless texts score the share of toxic texts among the labelled. Labels without
@@ -36,6 +37,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,6 +56,8 @@ _GROUP_BITS = 10
 _AT_ONCE = 1_000
 # Texts whose pairs a task counts at a time.
 _COUNTED_AT_ONCE = 3_000
+# About so many pairs of the model pass through the session at a time.
+PAIRS_AT_ONCE = 500_000
 
 # Stands for the start of a text.
 _START = 0
@@ -114,6 +118,11 @@ def _pair_key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return before.astype(np.int64) * np.int64(6_364_136_223_846_793_005) + word
 
 
+def _range_starts(ranges: int) -> np.ndarray:
+    """The least hash of each of so many equal ranges."""
+    return np.array([(k << 64) // ranges - (1 << 63) for k in range(ranges)], np.int64)
+
+
 class Table(NamedTuple):
     """Values for ordinary and toxic texts by sorted keys.
 
@@ -146,25 +155,34 @@ class Table(NamedTuple):
 
 
 class WordModels(NamedTuple):
-    """Both models. They hold what differs from unseen words, contexts and pairs."""
+    """Both models, as tables shared with the tasks. They hold what differs from unseen words, contexts and pairs."""
 
-    words: Table
-    # By half a hash: the weight of the pairs that a word begins, for both models, and what is left for backoff.
-    contexts: Table
-    # In how many texts a pair is, less one.
-    pairs: Table
+    # Words, and contexts by half a hash: the weight of the pairs that a word begins, for both models, and what is left for backoff.
+    singles: Broadcast[tuple[Table, Table]]
+    # In how many texts a pair is, less one. Each table has the pairs whose second word is in a range of hashes.
+    pairs: tuple[Broadcast[Table], ...]
 
     @property
     def freed(self) -> tuple[float, float]:
         """What words that aren't in the table have of each model's freed share."""
-        return tuple(self.words.values[-1])
+        return tuple(self.singles.value[0].values[-1])
 
     def probabilities(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Both models' probability of each word after the one before it, up to a common factor for unseen words."""
+        words, contexts = self.singles.value
         before = _half(before)
-        context = self.contexts.get(before)
-        seen = self.pairs.get(_pair_key(before, word))
-        return seen * context[:, :2] + context[:, 2:] * self.words.get(word)
+        context = contexts.get(before)
+        keys, of_range = _pair_key(before, word), np.searchsorted(_range_starts(len(self.pairs)), word, "right") - 1
+        seen = np.empty((len(word), 2), np.int32)
+        for k, table in enumerate(self.pairs):
+            at = np.flatnonzero(of_range == k)
+            seen[at] = table.value.get(keys[at])
+        return seen * context[:, :2] + context[:, 2:] * words.get(word)
+
+    def destroy(self) -> None:
+        """Free the memory of the tables, here and in the tasks."""
+        for shared in (self.singles, *self.pairs):
+            shared.destroy()
 
     def mean_ratios(self, texts: Iterable[str | None]) -> np.ndarray:
         """Per text, its mean log ratio of both likelihoods; NaN without words. Few words count less."""
@@ -187,9 +205,8 @@ class Counts(NamedTuple):
     texts: np.ndarray  # with the word
     begun: np.ndarray  # summed up over the distinct pairs that the word begins
     contexts: np.ndarray  # different words before the word, in all documents
-    pairs: np.ndarray  # their keys
-    before: np.ndarray  # half a hash, for each of the pairs
-    together: np.ndarray  # texts with the pair
+    pairs: DataFrame  # word, half a hash of the one before, and texts with the pair in part0 to part3; in ranges of the word
+    ranges: int
     total: np.ndarray  # texts, summed up over all words
     kinds: dict[tuple[int, ...], np.ndarray]  # different words of each class, by halves
 
@@ -199,6 +216,10 @@ def _in_classes(parts: np.ndarray, halves: tuple[int, ...]) -> np.ndarray:
     return sum(parts[..., 2 * h:2 * h + 2] for h in halves)
 
 
+def _columns(df: DataFrame) -> list[np.ndarray]:
+    return [column.to_numpy() for column in df.toArrow().columns]
+
+
 def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
     """Models of the texts in ``halves``."""
     total = _in_classes(counts.total, halves)
@@ -209,12 +230,11 @@ def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
     # Other words have all of each model's freed share, as their common factor is left out.
     words = Table.of(counts.words[known], alone + freed * common, tuple(freed))
 
-    repeats = np.maximum(_in_classes(counts.together, halves) - 1, 0)
+    less_one = lambda c: F.greatest(sum(F.col(_PARTS[2 * h + c]) for h in halves) - 1, F.lit(0)).cast("int")
     # Pairs that no class repeats in these halves are like unseen ones.
-    again = repeats.any(axis=1)
-    repeats = repeats[again]
-    contexts, of_pair = np.unique(counts.before[again], return_inverse=True)
-    freed_after = np.stack([np.bincount(of_pair, repeats[:, c], len(contexts)) for c in (0, 1)], axis=1)
+    repeated = counts.pairs.select("word", "before", less_one(0).alias("ordinary"), less_one(1).alias("toxic")).where("ordinary > 0 OR toxic > 0")
+    contexts, *freed_after = _columns(repeated.groupBy("before").agg(F.sum("ordinary"), F.sum("toxic")).orderBy("before"))
+    freed_after = np.stack(freed_after, axis=1)
     begun = np.zeros((len(contexts), 2))
     if len(contexts):
         names = _half(counts.words)
@@ -222,7 +242,16 @@ def word_models(counts: Counts, halves: tuple[int, ...]) -> WordModels:
         found = contexts[at] == names
         np.add.at(begun, at[found], _in_classes(counts.begun[found], halves))
     weights = np.concatenate([1 / (begun + PRIOR), (begun - freed_after + PRIOR) / (begun + PRIOR)], axis=1)
-    return WordModels(words, Table.of(contexts, weights, (0.0, 0.0, 1.0, 1.0)), Table.of(counts.pairs[again], repeats, (0, 0)))
+
+    share = counts.pairs.sparkSession.sparkContext.broadcast
+    starts = _range_starts(counts.ranges).tolist()
+
+    def pairs_between(start: int, end: int) -> Table:
+        word, before, *repeats = _columns(repeated.where(F.col("word").between(start, end - 1)))
+        return Table.of(_pair_key(before, word), np.stack(repeats, axis=1), (0, 0))
+
+    pairs = tuple(share(pairs_between(*ends)) for ends in pairwise([*starts, 1 << 63]))
+    return WordModels(share((words, Table.of(contexts, weights, (0.0, 0.0, 1.0, 1.0)))), pairs)
 
 
 class ToxicityModel(NamedTuple):
@@ -369,16 +398,16 @@ def counted(texts: DataFrame) -> Counts:
     numbers = ", ".join(f"{c} long" for c in _PARTS + _MORE)
     counts = stored(packed.groupBy("group").applyInPandas(_group_counts, f"what string, word long, before int, {numbers}"), "toxicity-counts")
 
-    def collected(what: str, *columns: Column | str) -> list[np.ndarray]:
-        found = counts.where(F.col("what") == what).select(*columns).toArrow()
-        return [column.to_numpy() for column in found.columns]
-
     sums = counts.where("what = 'sums'").agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _PARTS + _MORE]).first()
-    words, *of_words = collected("word", "word", *_PARTS, *_MORE[:5])
+    words, *of_words = _columns(counts.where("what = 'word'").select("word", *_PARTS, *_MORE[:5]))
     of_words = np.stack(of_words, axis=1)
-    word, before, *n = collected("pair", "word", "before", *[F.col(c).cast("int") for c in _PARTS])
+    pairs = counts.where("what = 'pair'").select("word", "before", *_PARTS)
+    ranges = -(-pairs.count() // PAIRS_AT_ONCE) or 1
+    if ranges > 1:
+        # In order of the words, a range is read without the others.
+        pairs = stored(pairs.repartitionByRange(ranges, "word"), "toxicity-pairs")
     return Counts(
-        words, of_words[:, :4], of_words[:, 4:8], of_words[:, 8], _pair_key(before, word), before, np.stack(n, axis=1),
+        words, of_words[:, :4], of_words[:, 4:8], of_words[:, 8], pairs, ranges,
         np.array(sums[:4]), {halves: np.array(sums[4 + 2 * k:6 + 2 * k]) for k, halves in enumerate(HALVES)},
     )
 
@@ -398,17 +427,18 @@ def fit(docs: DataFrame, labels: DataFrame, texts_per_class: int | None = None)
     share = found[1] * weight[1] / sum(found[c] * weight[c] for c in found)
 
     counts = counted(texts)
-    others = texts.sparkSession.sparkContext.broadcast({half: word_models(counts, (1 - half,)) for half in (0, 1)})
+    others = {half: word_models(counts, (1 - half,)) for half in (0, 1)}
 
     def ratios(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in (some for batch in batches for some in _slices(batch, _AT_ONCE)):
             for half, rows in some.to_pandas().groupby("half"):
-                ratio = others.value[half].mean_ratios(rows["text"])
+                ratio = others[half].mean_ratios(rows["text"])
                 yield pa.record_batch({"toxic": pa.array(rows["toxic"], pa.int32()), "ratio": pa.array(ratio, from_pandas=False)})
 
     # Rounded, the ratios are a bounded number of rows, however many texts there are.
     curve = learnt.mapInArrow(ratios, "toxic int, ratio double").groupBy("toxic", F.round("ratio", 7).alias("ratio")).count().toPandas()
-    others.unpersist()
+    for models in others.values():
+        models.destroy()
     curve = curve.dropna().sort_values(["toxic", "ratio"])
     if curve["toxic"].nunique() < 2:
         return ToxicityModel(None, 0.0, 0.0, share)
@@ -421,11 +451,10 @@ def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> C
     """The score of a text column, from 0 to 1."""
     if model.models is None:
         return F.lit(model.toxic_share)
-    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(np.concatenate([np.empty(0), *(shared.value.score(some.to_pylist()) for some in _slices(texts, _AT_ONCE))]))
+        return pa.array(np.concatenate([np.empty(0), *(model.score(some.to_pylist()) for some in _slices(texts, _AT_ONCE))]))
 
     return score(text)
 
