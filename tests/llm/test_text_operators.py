@@ -428,6 +428,21 @@ def test_word_models_count_frequent_words_exactly(spark):
     assert found.tolist() == [pytest.approx([29 / 75 + 31 / 75 / 2] * 2, rel=1e-4)]
 
 
+def test_pairs_are_counted_in_little_memory():
+    """Made-up texts of 600 words each: beside its results, counting takes few numbers a word."""
+    rng = np.random.default_rng(1)
+    names = np.array([a + b + c for a in "abcdefghij" for b in "klmnopqrst" for c in "uvwxyz"])
+    texts = pd.DataFrame({"text": [" ".join(names[rng.integers(0, 40, 600)]) for _ in range(2000)], "toxic": 0.0, "half": 0})
+    toxicity._counts_of_texts(texts.head(1))
+    tracemalloc.start()
+    try:
+        word, before, n = toxicity._counts_of_texts(texts)
+        assert tracemalloc.get_traced_memory()[1] < 60_000_000
+    finally:
+        tracemalloc.stop()
+    assert n[before == toxicity._ALONE].sum() == sum(len(set(text.split())) for text in texts["text"])
+
+
 def test_word_models_pass_the_session_in_small_tables(spark, monkeypatch):
     """Made-up texts with several hundred repeated pairs: no table has many of them, and scores stay the same."""
     name = lambda n: "abcdefgh"[n // 8 % 8] + "stuvwxyz"[n % 8]

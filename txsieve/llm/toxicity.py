@@ -54,8 +54,9 @@ BROADCAST_LABELS = 5_000_000
 _GROUP_BITS = 10
 # Texts that a task takes apart at a time.
 _AT_ONCE = 1_000
-# Texts whose pairs a task counts at a time.
+# Texts whose pairs a task counts at a time, and those that it splits into words at a time for that.
 _COUNTED_AT_ONCE = 3_000
+_SPLIT_AT_ONCE = 250
 # About so many pairs of the model pass through the session at a time.
 PAIRS_AT_ONCE = 500_000
 
@@ -309,26 +310,48 @@ def _summed(word: np.ndarray, before: np.ndarray, n: np.ndarray) -> tuple[np.nda
     return word[first], before[first], np.add.reduceat(n[order], first, axis=0, dtype=n.dtype) if len(first) else n
 
 
+def _firsts(numbers: np.ndarray) -> np.ndarray:
+    """Where a number differs from the one before it."""
+    return np.concatenate(([True], numbers[1:] != numbers[:-1]))[:len(numbers)]
+
+
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     numbers.sort()
-    return numbers[np.diff(numbers, prepend=-1) > 0]
+    return numbers[_firsts(numbers)]
 
 
 def _counts_of_texts(texts: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word, word before and the numbers of texts that have them, by half and class; in order of the words."""
-    before, word, text = word_pairs(texts["text"])
+    words, starts, numbers_of = [], [], []
+    for first in range(0, len(texts), _SPLIT_AT_ONCE):
+        before, word, text = word_pairs(texts["text"].iloc[first:first + _SPLIT_AT_ONCE])
+        words.append(word)
+        starts.append(before == _START)
+        numbers_of.append((text + first).astype(np.int32))
+    word, starts, text = map(np.concatenate, (words, starts, numbers_of))
+    del words, numbers_of, before
     part = (2 * texts["half"] + texts["toxic"]).fillna(4).to_numpy(int)
-    names, place = np.unique(np.append(word, _START), return_inverse=True)
-    start, place = place[-1], place[:-1]
+    names = np.unique(np.append(word, _START))
+    place = np.searchsorted(names, word).astype(np.int32)
+    start = np.searchsorted(names, _START)
+    del word
     # Pairs and their texts as single numbers, which sort faster than rows.
-    place_before = np.where(before == _START, start, np.roll(place, 1))
-    pair, of_pair = np.divmod(_distinct((place * len(names) + place_before) * len(part) + text), len(part))
-    alone, of_word = np.divmod(_distinct(place * len(part) + text), len(part))
+    numbered = place.astype(np.int64)
+    numbered *= len(names)
+    numbered += np.where(starts, np.int32(start), np.roll(place, 1))
+    numbered *= len(part)
+    numbered += text
+    pair, of_pair = np.divmod(_distinct(numbered), len(part))
+    numbered = place.astype(np.int64)
+    numbered *= len(part)
+    numbered += text
+    alone, of_word = np.divmod(_distinct(numbered), len(part))
+    del numbered, place, text
 
     def numbers(things: np.ndarray, texts: np.ndarray, size: int) -> np.ndarray:
         return np.bincount(things * 5 + part[texts], minlength=5 * size).reshape(size, 5)[:, :4].astype(np.int32)
 
-    first = np.diff(pair, prepend=-1) > 0
+    first = _firsts(pair)
     ends, befores = np.divmod(pair[first], len(names))
     begins = _distinct(befores.copy())
     words = np.concatenate([names[ends], names[begins], names[np.arange(len(names)) != start]])
